@@ -8,7 +8,7 @@ sizes) rather than a query per path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schemas import ARCHITECTURES, CATALOG_COLUMNS, CATALOG_SCHEMA, FILE_TYPES, LABELS
@@ -55,32 +55,29 @@ def to_catalog_row(metadata: DataFrame) -> DataFrame:
     )
 
 
-def assign_ids(rows: DataFrame, start_after) -> DataFrame:
+def assign_ids(rows: DataFrame, start_after, buckets: int | None = None) -> DataFrame:
     """Add a dense ``id`` column numbering the rows from ``start_after + 1``.
 
-    Rows are hash-partitioned on path and sorted by path inside each partition,
-    so a row's partition and position do not depend on task timing and a
-    recomputed partition yields the same ids. The per-partition counts (one
-    number per partition) give each partition its offset. Only those counts
-    reach the driver, so this scales with the number of partitions, not rows,
-    and never sorts everything in one task. Paths must already be distinct.
+    Each row's bucket is a hash of its path and its place is its rank by path
+    inside the bucket, so an id depends only on the data, never on how tasks
+    were scheduled: a recomputed or replayed partition gets the same ids. The
+    per-bucket counts (one number per bucket) give each bucket its offset, and
+    only those counts reach the driver. Paths must already be distinct.
     """
     spark = rows.sparkSession
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = rows.repartition(n_parts, "path").sortWithinPartitions("path")
-    ranged = ranged.withColumn("__mid", F.monotonically_increasing_id())
-    ranged = ranged.withColumns(
-        {"__part": F.shiftright("__mid", 33), "__idx": F.col("__mid").bitwiseAND((1 << 33) - 1)}
-    )
-    counts = ranged.groupBy("__part").count().collect()
-    offsets, total = {}, 0
-    for row in sorted(counts, key=lambda r: r["__part"]):
-        offsets[row["__part"]] = total
-        total += row["count"]
-    offset_map = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))]) if offsets else None
+    n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    bucketed = rows.withColumn("__b", F.pmod(F.xxhash64("path"), F.lit(n)))
+    counts = {r["__b"]: r["count"] for r in bucketed.groupBy("__b").count().collect()}
+    offsets, total = [], 0
+    for b in sorted(counts):
+        offsets.extend([F.lit(b), F.lit(total)])
+        total += counts[b]
+    if not offsets:
+        return rows.withColumn("id", F.lit(None).cast("long"))
+    offset = F.create_map(*offsets)[F.col("__b")]
+    rank = F.row_number().over(Window.partitionBy("__b").orderBy("path"))
     base = F.lit(int(start_after or 0)).cast("long")
-    offset = offset_map[F.col("__part")] if offset_map is not None else F.lit(0)
-    return ranged.withColumn("id", base + offset + F.col("__idx") + 1).drop("__mid", "__part", "__idx")
+    return bucketed.withColumn("id", base + offset + rank).drop("__b")
 
 
 def max_id(catalog: DataFrame) -> int:
