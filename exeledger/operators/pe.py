@@ -1,8 +1,9 @@
 """Read the four catalog facts from PE images without running them.
 
 `inspect_pe` adds machine code, SizeOfImage and the import and export counts to
-a DataFrame that carries file bodies. It is a chain of projections built only
-from Spark SQL functions (binary slices, hex text, higher-order functions over
+a DataFrame that carries file bodies. By default it reads them in Arrow
+batches (:mod:`exeledger.operators.pe_arrow`). `inspect_pe_sql` is the same
+reader as a chain of projections built only from Spark SQL functions (binary slices, hex text, higher-order functions over
 small arrays), so it runs inside the JVM next to the scan, with no Python worker
 and no shuffle. Intermediate values are materialised in successive projections
 so that an offset read once is reused instead of being re-derived in every
@@ -61,11 +62,23 @@ def _count_import_descriptors(content: Column, off: Column, n: Column, window: C
     return zero_at, F.size(chunks)
 
 
-def inspect_pe(df: DataFrame, content: str = "content") -> DataFrame:
+def inspect_pe(df: DataFrame, content: str = "content", engine: str = "arrow") -> DataFrame:
     """Add `valid`, `machine`, `size_of_image`, `n_imports`, `n_exports`.
 
     All but `valid` are null for bodies that are not valid PE images.
+    ``engine="arrow"`` (the default, and the faster one measured) reads the
+    headers in Arrow batches on Python workers; ``engine="sql"`` reads them
+    with Spark SQL expressions only, for deployments without Python workers.
     """
+    if engine == "arrow":
+        from .pe_arrow import inspect_pe_arrow
+
+        return inspect_pe_arrow(df, content)
+    return inspect_pe_sql(df, content)
+
+
+def inspect_pe_sql(df: DataFrame, content: str = "content") -> DataFrame:
+    """Spark-SQL-only form of :func:`inspect_pe`."""
     c = F.col(content)
     tmp = "__pe_"
 
