@@ -51,11 +51,15 @@ def anchor_hrefs(html: str | None) -> list[str | None] | None:
     return parser.hrefs
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def _hrefs_udf(html: pd.Series) -> pd.Series:
+def _hrefs_batch(html: pd.Series) -> pd.Series:
     return html.map(anchor_hrefs)
 
 
+# Marked non-deterministic only so that the optimizer never copies the call into
+# an inferred filter, which would parse every page twice.
+_hrefs_udf = F.pandas_udf(_hrefs_batch, ArrayType(StringType())).asNondeterministic()
+
+
 def hrefs(html: Column) -> Column:
     """Array of the a elements' hrefs (null entries for missing attributes)."""
     return _hrefs_udf(html)
