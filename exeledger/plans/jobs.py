@@ -236,6 +236,13 @@ def catalog_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.catalog_drift(_catalog(spark, data_dir), metadata_project(spark, data_dir))
 
 
+def stale_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.stale_catalog_rows(
+        _catalog(spark, data_dir, "id", "path"),
+        _t(spark, data_dir, "fetch_log", "fetch_id", "url", "fetched_at", "http_status", "error", "rel_path"),
+    )
+
+
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_size_quantiles(_catalog(spark, data_dir, "malicious_type", "architecture", "size"))
 

@@ -178,4 +178,8 @@ REFERENCE_SQL = {
         SELECT a.manifest_id, coalesce(lines, 0) AS lines, coalesce(urls, 0) AS urls,
                coalesce(known, 0) AS known, coalesce(urls, 0) - coalesce(known, 0) AS unknown
         FROM acc a LEFT JOIN s ON s.manifest_id = a.manifest_id""",
+    "stale_catalog_rows": """
+        SELECT f.id, f.path, l.http_status, l.error, l.fetched_at FROM files_metadata f JOIN (
+          SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+                         FROM fetch_log) WHERE rn = 1 AND http_status IS DISTINCT FROM 200) l ON l.url = f.path""",
 }

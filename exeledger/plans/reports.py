@@ -273,3 +273,15 @@ def metadata_from_log(fetch_log: DataFrame) -> DataFrame:
     from ..operators.downloads import latest_with_facts
 
     return metadata_records(latest_with_facts(fetch_log))
+
+
+def stale_catalog_rows(catalog: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Catalog rows whose URL's latest download attempt did not return 200.
+
+    Columns: id, path, http_status, error, fetched_at. Such files may have
+    been removed from the source; the catalog keeps them (it is insert-only).
+    """
+    latest = latest_attempts(fetch_log).where(~F.coalesce(F.col("http_status") == 200, F.lit(False)))
+    return catalog.select("id", "path").join(
+        latest.select(F.col("url").alias("path"), "http_status", "error", "fetched_at"), "path"
+    ).select("id", "path", "http_status", "error", "fetched_at")

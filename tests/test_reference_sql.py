@@ -34,6 +34,7 @@ JOBS = {
     "malicious_label": jobs.malicious_label_of_paths,
     "catalog_create": jobs.catalog_create,
     "manifest_catalog_coverage": jobs.manifest_catalog_coverage,
+    "stale_catalog_rows": jobs.stale_catalog_rows,
 }
 
 
