@@ -10,7 +10,7 @@ scan and only the small facts travel to the joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .pe import inspect_pe
@@ -56,9 +56,54 @@ def body_facts(fetch_log: DataFrame) -> DataFrame:
     )
 
 
-def latest_with_facts(fetch_log: DataFrame) -> DataFrame:
-    """Latest attempt per url joined to the PE facts of its body (null if none)."""
-    return latest_attempts(fetch_log).join(body_facts(fetch_log), "fetch_id", "left")
+def attempts_with_facts(fetch_log: DataFrame) -> DataFrame:
+    """Every attempt with the PE facts and length of its body, body dropped.
+
+    Columns: url, fetch_id, fetched_at, http_status, error, rel_path, n_bytes,
+    valid, machine, size_of_image, n_imports, n_exports. Bodies of attempts
+    other than status 200 are not inspected (their facts are null / invalid).
+    """
+    ok = F.col("http_status") == 200
+    rows = fetch_log.select(
+        "url",
+        "fetch_id",
+        "fetched_at",
+        "http_status",
+        "error",
+        "rel_path",
+        F.when(ok, F.octet_length("content")).cast("long").alias("n_bytes"),
+        F.when(ok, F.col("content")).alias("content"),
+    )
+    return inspect_pe(rows).drop("content")
+
+
+_LATEST_FIELDS = (
+    "fetched_at",
+    "fetch_id",
+    "http_status",
+    "error",
+    "rel_path",
+    "n_bytes",
+    "valid",
+    "machine",
+    "size_of_image",
+    "n_imports",
+    "n_exports",
+)
+
+
+def latest_with_facts(fetch_log: DataFrame, key: Column | None = None, key_name: str = "url") -> DataFrame:
+    """Latest attempt per key (url by default) with the PE facts of its body.
+
+    Facts are read for every attempt next to the scan, then a single grouped
+    ``max`` over (fetched_at, fetch_id, ...) keeps the latest: one shuffle of
+    small rows, combined map-side, and no join back to the log. Rows whose
+    key is null are dropped.
+    """
+    key = F.col("url") if key is None else key
+    facts = attempts_with_facts(fetch_log).withColumn("__key", key).where(F.col("__key").isNotNull())
+    latest = F.max(F.struct(*[F.col(c) for c in _LATEST_FIELDS])).alias("l")
+    return facts.groupBy(F.col("__key").alias(key_name)).agg(latest).select(key_name, "l.*")
 
 
 def download_filter(fetch_log: DataFrame) -> DataFrame:

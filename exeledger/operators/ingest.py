@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.paths import file_type, full_url, is_valid_path, malicious_label
+from ..functions.paths import file_type, full_url, is_valid_path, malicious_label, strip_base
 from ..schemas import (
     DEFAULT_BASE_URL,
     MACHINE_AMD64,
@@ -85,14 +85,28 @@ def route_outcomes(
 
     Adds url, status, http_status, error and the fields needed to build its
     catalog row: size_of_image, machine, n_imports, n_exports.
+
+    A task URL is the base followed by the path, so matching URLs equals
+    matching relative paths once the base is stripped from catalog and log
+    URLs (URLs outside the base can match no task). All three inputs are
+    therefore keyed by the relative path, and when `paths` is already
+    partitioned by path (as after :func:`task_path_counts`) the joins add no
+    shuffle on that side.
     """
     path = F.col("path")
-    with_url = paths.withColumn("url", F.when(is_valid_path(path), full_url(path, base_url)))
-    known = catalog.select(F.col("path").alias("url"), F.lit(True).alias("__known")).dropDuplicates(["url"])
-    downloads = latest_with_facts(fetch_log).select(
-        "url", "http_status", "error", "valid", "machine", "size_of_image", "n_imports", "n_exports"
+    rel = strip_base(F.col("url"), base_url)
+    known = (
+        catalog.select(strip_base(F.col("path"), base_url).alias("path"))
+        .where(path.isNotNull())
+        .dropDuplicates(["path"])
+        .withColumn("__known", F.lit(True))
     )
-    joined = with_url.join(known, "url", "left").join(downloads, "url", "left")
+    downloads = latest_with_facts(
+        fetch_log.select("url", "fetch_id", "fetched_at", "http_status", "error", "rel_path", "content"),
+        key=rel,
+        key_name="path",
+    ).select("path", "http_status", "error", "valid", "machine", "size_of_image", "n_imports", "n_exports")
+    joined = paths.join(known, "path", "left").join(downloads, "path", "left")
     status = (
         F.when(~is_valid_path(path), F.lit(STATUS_INVALID_PATH))
         .when(F.col("__known").isNotNull(), F.lit(STATUS_DUPLICATE))
@@ -105,7 +119,8 @@ def route_outcomes(
     )
     looked = ~F.col("status").isin(STATUS_INVALID_PATH, STATUS_DUPLICATE)
     return (
-        joined.withColumn("status", status)
+        joined.withColumn("url", F.when(is_valid_path(path), full_url(path, base_url)))
+        .withColumn("status", status)
         .withColumn("http_status", F.when(looked, F.col("http_status")))
         .withColumn("error", F.when(looked, F.col("error")))
         .drop("__known")

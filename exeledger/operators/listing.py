@@ -84,12 +84,13 @@ def main_index_url(listing: str, base_url: str = DEFAULT_BASE_URL) -> str:
 
 
 def _main_index_fetches(pages: DataFrame, base_url: str) -> DataFrame:
-    urls = [(c, main_index_url(c, base_url)) for c in LISTINGS]
-    cond = None
-    for c, u in urls:
-        one = (F.col("url") == u) & (F.col("listing") == c)
-        cond = one if cond is None else cond | one
-    return pages.where(cond)
+    """Fetches of a class's main index page; the class is taken from the URL."""
+    cls = F.lit(None).cast("string")
+    for c in LISTINGS:
+        cls = F.when(F.col("url") == main_index_url(c, base_url), F.lit(c)).otherwise(cls)
+    return pages.where(F.col("url").isin(*[main_index_url(c, base_url) for c in LISTINGS])).withColumn(
+        "listing", cls
+    )
 
 
 def latest_main_pages(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
