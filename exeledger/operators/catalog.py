@@ -56,28 +56,26 @@ def to_catalog_row(metadata: DataFrame) -> DataFrame:
 
 
 def assign_ids(rows: DataFrame, start_after, buckets: int | None = None) -> DataFrame:
-    """Add a dense ``id`` column numbering the rows from ``start_after + 1``.
-
-    Each row's bucket is a hash of its path and its place is its rank by path
-    inside the bucket, so an id depends only on the data, never on how tasks
-    were scheduled: a recomputed or replayed partition gets the same ids. The
-    per-bucket counts (one number per bucket) give each bucket its offset, and
-    only those counts reach the driver. Paths must already be distinct.
+    """Add an ``id`` column, unique and above ``start_after``, to rows with distinct paths.
+
+    A row's bucket is a hash of its path and its rank is its place by path
+    inside the bucket; its id is ``start_after + 1 + (rank - 1) * buckets +
+    bucket``. Ids depend only on the data, never on how tasks were scheduled,
+    so a recomputed or replayed partition gets the same ids, and no count has
+    to be gathered first: one pass, nothing collected. Paths hash evenly, so
+    ids stay close to dense (the largest is about ``start_after`` plus the
+    row count plus one bucket's spread).
     """
     spark = rows.sparkSession
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    bucketed = rows.withColumn("__b", F.pmod(F.xxhash64("path"), F.lit(n)))
-    counts = {r["__b"]: r["count"] for r in bucketed.groupBy("__b").count().collect()}
-    offsets, total = [], 0
-    for b in sorted(counts):
-        offsets.extend([F.lit(b), F.lit(total)])
-        total += counts[b]
-    if not offsets:
-        return rows.withColumn("id", F.lit(None).cast("long"))
-    offset = F.create_map(*offsets)[F.col("__b")]
+    bucket = F.pmod(F.xxhash64("path"), F.lit(n))
     rank = F.row_number().over(Window.partitionBy("__b").orderBy("path"))
-    base = F.lit(int(start_after or 0)).cast("long")
-    return bucketed.withColumn("id", base + offset + rank).drop("__b")
+    base = F.lit(int(start_after or 0) + 1).cast("long")
+    return (
+        rows.withColumn("__b", bucket)
+        .withColumn("id", base + (rank - 1) * F.lit(n).cast("long") + F.col("__b"))
+        .drop("__b")
+    )
 
 
 def max_id(catalog: DataFrame) -> int:
