@@ -126,5 +126,3 @@ def append_new(spark: SparkSession, staged: DataFrame, location: str) -> int:
         numbered.write.mode("append").parquet(location)
     return count
 
-
-LABEL_VALUES = LABELS

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.paths import file_type, full_url, is_valid_path, malicious_label, type_allowed
+from ..functions.paths import file_type, is_valid_path, malicious_label, type_allowed
 from ..operators import catalog as cat
 from ..operators import dispatch, downloads, ingest, listing, manifests
 from ..operators.pe import architecture, inspect_pe
-from ..schemas import CATALOG_COLUMNS, MACHINE_AMD64, MACHINE_I386
+from ..schemas import MACHINE_AMD64, MACHINE_I386
 from ..sources.tables import read_table
 from . import reports
 

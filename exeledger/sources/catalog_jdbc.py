@@ -11,7 +11,6 @@ rows silently.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..schemas import ARCHITECTURES, CATALOG_COLUMNS, FILE_TYPES, LABELS
