@@ -58,10 +58,10 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def train_and_score(catalog: DataFrame, new_rows: DataFrame, model_dir: str | None = None) -> DataFrame:
-    """Train on `catalog`, optionally save to `model_dir`, and score `new_rows`."""
+    """Train on `catalog`, optionally save to a new `model_dir`, and score `new_rows`."""
     model = train(catalog)
     if model_dir:
-        model.write().overwrite().save(model_dir)
+        model.write().save(model_dir)
     return score(model, new_rows)
 
 

@@ -43,3 +43,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to `path` finished (its _SUCCESS marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> bool:
+    """Write `df` as Parquet at `path` unless a finished write is already there.
+
+    Outputs keyed by a run or micro-batch id are deterministic, so a replay
+    that finds its output complete keeps it; nothing already written is ever
+    replaced or removed. Returns True when this call wrote.
+    """
+    spark = df.sparkSession
+    if is_complete(spark, path):
+        return False
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return True

@@ -39,7 +39,7 @@ def test_queue_manifests(spark, sf001, scratch):
 
 def test_store_pools(spark, sf001, scratch):
     pool = pipeline.store_pools(
-        spark, read_table(spark, sf001, "index_pages"), _dir(scratch, "pool"), _dir(scratch, "status")
+        spark, read_table(spark, sf001, "index_pages"), _dir(scratch, "pool"), _dir(scratch, "status"), "s1"
     )
     want = jobs.build_path_pool(spark, sf001)
     assert pool.exceptAll(want).count() == 0 and want.exceptAll(pool).count() == 0
