@@ -135,10 +135,12 @@ def remainder(pool: DataFrame, cursor: int, quota: int) -> DataFrame:
 def pool_refresh_diff(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Paths the newest main-index fetch adds to or removes from the one before.
 
-    Columns: listing, path, change ('added' or 'removed').
+    Columns: listing, path, change ('added' or 'removed'). The two latest
+    usable fetches per class are found with aggregates over (fetched_at,
+    page_id); their links are parsed once and a single grouping by (listing,
+    path) tells which of the two pages list each path.
     """
     mains = _main_index_fetches(pages, base_url).where(usable(pages))
-    # The two latest fetches per class, found with aggregates over (fetched_at, page_id).
     keyed = mains.select("listing", "page_id", F.struct("fetched_at", "page_id").alias("k"))
     last = keyed.groupBy("listing").agg(F.max("k").alias("last"))
     prev = (
@@ -147,19 +149,25 @@ def pool_refresh_diff(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Dat
         .groupBy("listing")
         .agg(F.max("k").alias("prev"))
     )
-    pair = last.join(prev, "listing").select(
+    roles = last.join(prev, "listing").select(
         "listing",
-        F.col("last.page_id").alias("last_id"),
-        F.col("prev.page_id").alias("prev_id"),
+        F.explode(
+            F.array(
+                F.struct(F.col("last.page_id").alias("page_id"), F.lit(True).alias("is_new")),
+                F.struct(F.col("prev.page_id").alias("page_id"), F.lit(False).alias("is_new")),
+            )
+        ).alias("r"),
+    ).select("listing", "r.page_id", "r.is_new")
+    links = skip_navigation(mains.join(roles.select("listing", "page_id"), ["listing", "page_id"], "left_semi"))
+    seen = (
+        links.join(roles, ["listing", "page_id"])
+        .groupBy("listing", "path")
+        .agg(F.max("is_new").alias("in_new"), F.max(~F.col("is_new")).alias("in_old"))
     )
-    links = skip_navigation(mains).select("page_id", "path").distinct()
-    new = links.join(pair.select("listing", F.col("last_id").alias("page_id")), "page_id")
-    old = links.join(pair.select("listing", F.col("prev_id").alias("page_id")), "page_id")
-    added = new.select("listing", "path").join(old.select("listing", "path"), ["listing", "path"], "left_anti")
-    removed = old.select("listing", "path").join(new.select("listing", "path"), ["listing", "path"], "left_anti")
-    return added.withColumn("change", F.lit("added")).unionByName(
-        removed.withColumn("change", F.lit("removed"))
+    change = F.when(F.col("in_new") & ~F.col("in_old"), F.lit("added")).when(
+        F.col("in_old") & ~F.col("in_new"), F.lit("removed")
     )
+    return seen.select("listing", "path", change.alias("change")).where(F.col("change").isNotNull())
 
 
 def pool_label_mismatch(pool: DataFrame) -> DataFrame:

@@ -46,3 +46,29 @@ def test_pool_skips_two_navigation_links_and_keeps_repeats(spark):
     assert [r.pos for r in pool] == list(range(7))
     status = {r.page_id: (r.usable, r.n_paths) for r in listing.index_fetch_status(pages).collect()}
     assert status == {1: (True, 7), 2: (False, 0), 3: (True, 0)}
+
+
+def _plain_pool(html):
+    links = [h for h in anchor_hrefs(html) if h]
+    return links[2:]
+
+
+def test_refresh_diff_and_pool_match_plain_python(spark, sf001):
+    base = "http://samples.mirror.example"
+    pages = spark.read.parquet(f"{sf001}/index_pages.parquet")
+    rows = pages.collect()
+    want_diff, want_pool = set(), set()
+    for c in ("0", "1"):
+        mains = sorted(
+            (r for r in rows if r.url == f"{base}/{c}/00Tree.html"), key=lambda r: (r.fetched_at, r.page_id)
+        )
+        if mains and mains[-1].http_status == 200 and mains[-1].html is not None:
+            want_pool |= {(c, i, p) for i, p in enumerate(_plain_pool(mains[-1].html))}
+        ok = [r for r in mains if r.http_status == 200 and r.html is not None]
+        if len(ok) >= 2:
+            new, old = set(_plain_pool(ok[-1].html)), set(_plain_pool(ok[-2].html))
+            want_diff |= {(c, p, "added") for p in new - old} | {(c, p, "removed") for p in old - new}
+    got_diff = {tuple(r) for r in listing.pool_refresh_diff(pages).collect()}
+    got_pool = {tuple(r) for r in listing.build_path_pool(pages).collect()}
+    assert got_diff == want_diff
+    assert got_pool == want_pool
