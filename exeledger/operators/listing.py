@@ -108,6 +108,24 @@ def latest_main_pages(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Dat
     )
 
 
+def latest_index_fetches(pages: DataFrame) -> DataFrame:
+    """The latest fetch of every index page URL: listing, url, page_id, http_status, usable, html.
+
+    A failed fetch keeps its status and yields no html, so it gives no paths.
+    """
+    latest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("k")).select(
+        "url", F.col("k.page_id").alias("page_id")
+    )
+    return pages.join(latest, ["url", "page_id"]).select(
+        "listing",
+        "url",
+        "page_id",
+        "http_status",
+        usable(pages).alias("usable"),
+        F.when(usable(pages), F.col("html")).alias("html"),
+    )
+
+
 def build_path_pool(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Each class's ordered pool: listing, pos, path.
 

@@ -81,6 +81,18 @@ def export_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _valid_facts(spark, data_dir).select("fetch_id", F.col("n_exports").alias("number_of_exports"))
 
 
+def image_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog architecture of every valid image: fetch_id, machine, architecture (null if neither)."""
+    return _valid_facts(spark, data_dir).select(
+        "fetch_id", "machine", architecture(F.col("machine")).alias("architecture")
+    )
+
+
+def image_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded image size of every valid image: fetch_id, size_of_image, n_bytes (body length)."""
+    return _valid_facts(spark, data_dir).select("fetch_id", "size_of_image", "n_bytes")
+
+
 def download_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.download_filter(
         _t(spark, data_dir, "fetch_log", "fetch_id", "url", "fetched_at", "http_status", "error", "rel_path", "content")
@@ -134,6 +146,14 @@ def distinct_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.distinct_task_urls(_tasks(spark, data_dir, "path", "queued_at")).select("url", "tasks")
 
 
+def task_full_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct non-null task path with the URL its download would use."""
+    from ..functions.paths import full_url
+
+    paths = _tasks(spark, data_dir).where(F.col("path").isNotNull()).distinct()
+    return paths.select("path", full_url(F.col("path")).alias("url"))
+
+
 def known_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     urls = distinct_paths(spark, data_dir).select("url")
     return cat.known_urls(urls, _catalog(spark, data_dir, "path", "id")).select("url", "id")
@@ -282,6 +302,10 @@ def skip_navigation(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.skip_navigation(_pages(spark, data_dir))
 
 
+def index_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listing.latest_index_fetches(_pages(spark, data_dir))
+
+
 def index_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.index_fetch_status(_pages(spark, data_dir))
 
@@ -365,6 +389,10 @@ def manifest_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.manifest_count(_manifests(spark, data_dir, "manifest_id", "file_name", "body"))
 
 
+def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return manifests.manifest_lines(_manifests(spark, data_dir, "manifest_id", "file_name", "body"))
+
+
 def queue_manifest_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.queued_lines(_manifests(spark, data_dir, "manifest_id", "file_name", "body"))
 

@@ -182,4 +182,21 @@ REFERENCE_SQL = {
         SELECT f.id, f.path, l.http_status, l.error, l.fetched_at FROM files_metadata f JOIN (
           SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
                          FROM fetch_log) WHERE rn = 1 AND http_status IS DISTINCT FROM 200) l ON l.url = f.path""",
+    "task_full_urls": f"""
+        SELECT path, '{BASE}' || path AS url FROM (SELECT DISTINCT path FROM task_queue WHERE path IS NOT NULL)""",
+    "index_fetch": """
+        SELECT listing, url, page_id, http_status, http_status = 200 AND html IS NOT NULL AS usable,
+               CASE WHEN http_status = 200 THEN html END AS html
+        FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+              FROM index_pages) WHERE rn = 1""",
+    "manifest_scan": r"""
+        WITH m AS (
+          SELECT manifest_id, replace(regexp_replace(body, '^' || chr(65279), ''), chr(13) || chr(10), chr(10)) AS t
+          FROM manifests WHERE regexp_full_match(regexp_extract(file_name, '([^/]*)$', 1), '.+\.txt')),
+        parts AS (
+          SELECT manifest_id, t, unnest(string_split(t, chr(10))) AS line,
+                 generate_subscripts(string_split(t, chr(10)), 1) AS line_no
+          FROM m WHERE length(t) > 0)
+        SELECT manifest_id, CAST(line_no AS BIGINT) AS line_no, line FROM parts
+        WHERE NOT (ends_with(t, chr(10)) AND line_no = len(string_split(t, chr(10))))""",
 }

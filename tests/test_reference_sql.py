@@ -35,6 +35,9 @@ JOBS = {
     "catalog_create": jobs.catalog_create,
     "manifest_catalog_coverage": jobs.manifest_catalog_coverage,
     "stale_catalog_rows": jobs.stale_catalog_rows,
+    "task_full_urls": jobs.task_full_urls,
+    "index_fetch": jobs.index_fetch,
+    "manifest_scan": jobs.manifest_scan,
 }
 
 
