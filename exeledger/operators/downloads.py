@@ -60,21 +60,26 @@ def attempts_with_facts(fetch_log: DataFrame) -> DataFrame:
     """Every attempt with the PE facts and length of its body, body dropped.
 
     Columns: url, fetch_id, fetched_at, http_status, error, rel_path, n_bytes,
-    valid, machine, size_of_image, n_imports, n_exports. Bodies of attempts
-    other than status 200 are not inspected (their facts are null / invalid).
+    valid, machine, size_of_image, n_imports, n_exports. Only attempts with
+    status 200 and a body go through the PE reader; the others get null facts
+    without leaving the JVM.
     """
-    ok = F.col("http_status") == 200
-    rows = fetch_log.select(
-        "url",
-        "fetch_id",
-        "fetched_at",
-        "http_status",
-        "error",
-        "rel_path",
-        F.when(ok, F.octet_length("content")).cast("long").alias("n_bytes"),
-        F.when(ok, F.col("content")).alias("content"),
+    keys = ("url", "fetch_id", "fetched_at", "http_status", "error", "rel_path")
+    ok = (F.col("http_status") == 200) & F.col("content").isNotNull()
+    bodies = fetch_log.where(ok).select(
+        *keys, F.octet_length("content").cast("long").alias("n_bytes"), "content"
+    )
+    inspected = inspect_pe(bodies).drop("content")
+    others = fetch_log.where(~F.coalesce(ok, F.lit(False))).select(
+        *keys,
+        F.when(F.col("http_status") == 200, F.lit(0)).cast("long").alias("n_bytes"),
+        F.lit(False).alias("valid"),
+        F.lit(None).cast("int").alias("machine"),
+        F.lit(None).cast("long").alias("size_of_image"),
+        F.lit(None).cast("int").alias("n_imports"),
+        F.lit(None).cast("int").alias("n_exports"),
     )
-    return inspect_pe(rows).drop("content")
+    return inspected.unionByName(others)
 
 
 _LATEST_FIELDS = (

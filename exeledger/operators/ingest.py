@@ -57,6 +57,25 @@ def distinct_task_urls(tasks: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Da
     )
 
 
+# Largest number of URLs shipped to every task to pre-filter the download log.
+BROADCAST_URL_LIMIT = 200_000  # about 20 MB of URLs
+
+
+def attempts_for(paths: DataFrame, fetch_log: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """The download attempts of the URLs of `paths` only.
+
+    A micro-batch names few URLs compared with the whole log, so the log is
+    cut to those URLs before any body is inspected. The URL set is broadcast
+    only when its counted size is under :data:`BROADCAST_URL_LIMIT`; beyond
+    that an ordinary semi-join is used.
+    """
+    urls = paths.where(is_valid_path(F.col("path"))).select(full_url(F.col("path"), base_url).alias("url"))
+    n = urls.count()
+    if n <= BROADCAST_URL_LIMIT:
+        return fetch_log.join(F.broadcast(urls), "url", "left_semi")
+    return fetch_log.join(urls, "url", "left_semi")
+
+
 def metadata_records(downloads: DataFrame) -> DataFrame:
     """Seven-column metadata of each url whose latest attempt is a valid PE body.
 
