@@ -130,29 +130,50 @@ def parse_failures(fetch_log: DataFrame) -> DataFrame:
     )
 
 
+# Fewest attempts that make a URL "hot": its attempts are then matched by a
+# broadcast join, next to the scan, instead of all landing in one join task.
+HOT_URL_MIN_ATTEMPTS = 100_000
+# Most hot URLs ever broadcast. The hot threshold rises with the log so that
+# rows / threshold, a bound on the number of hot URLs, stays under this.
+HOT_URL_BROADCAST_LIMIT = 100_000
+
+
 def retry_after_failure(fetch_log: DataFrame) -> DataFrame:
     """URLs whose first attempt failed and which later succeeded.
 
-    Columns: url, failures_before, first_attempt_at, first_success_at. Computed
-    with grouped aggregates only: the first attempt and the first success are
-    struct minima, and failures before the first success are counted after a
-    join back on url.
+    Columns: url, failures_before, first_attempt_at, first_success_at. The
+    first attempt and the first success are struct minima of one grouped
+    aggregate; failures before the first success are counted after joining
+    the attempts back to those candidates. A URL holding a large share of the
+    log would make that join one huge task, so candidates with many attempts
+    are broadcast (their number is bounded by rows / threshold) and only the
+    rest go through the shuffled join. The count afterwards is combined
+    map-side, so the hot URL reaches the final shuffle as partial sums.
     """
     key = F.struct("fetched_at", "fetch_id")
     ok = F.col("http_status") == 200
     per_url = fetch_log.groupBy("url").agg(
         F.min(F.struct(key.alias("k"), F.coalesce(ok, F.lit(False)).alias("ok"))).alias("first"),
         F.min(F.when(ok, key)).alias("first_ok"),
+        F.count(F.lit(1)).alias("attempts"),
     )
     candidates = per_url.where(~F.col("first.ok") & F.col("first_ok").isNotNull()).select(
         "url",
         F.col("first.k.fetched_at").alias("first_attempt_at"),
         F.col("first_ok"),
+        F.col("attempts"),
     )
     attempts = fetch_log.select("url", key.alias("k"))
+    rows = attempts.count()
+    hot_threshold = max(HOT_URL_MIN_ATTEMPTS, -(-rows // HOT_URL_BROADCAST_LIMIT))
+    is_hot = F.col("attempts") >= hot_threshold
+    hot = F.broadcast(candidates.where(is_hot).drop("attempts"))
+    cold = candidates.where(~is_hot).drop("attempts")
+    matched = attempts.join(hot, "url").unionByName(
+        attempts.join(hot.select("url"), "url", "left_anti").join(cold, "url")
+    )
     return (
-        attempts.join(candidates, "url")
-        .groupBy("url", "first_attempt_at", "first_ok")
+        matched.groupBy("url", "first_attempt_at", "first_ok")
         .agg(F.count_if(F.col("k") < F.col("first_ok")).alias("failures_before"))
         .select(
             "url",
