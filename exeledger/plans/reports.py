@@ -71,9 +71,15 @@ def catalog_class_summary(catalog: DataFrame) -> DataFrame:
 
 
 def fetch_backlog(task_urls: DataFrame, catalog: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """Task urls neither catalogued nor ever attempted."""
+    """Task urls neither catalogued nor ever attempted.
+
+    The attempted URLs are made distinct first: that grouping is combined
+    map-side, so a URL retried very often reaches the anti-join as one row
+    instead of filling one join task with its attempts.
+    """
     no_catalog = task_urls.join(catalog.select(F.col("path").alias("url")), "url", "left_anti")
-    return no_catalog.join(fetch_log.select("url"), "url", "left_anti").select(
+    attempted = fetch_log.select("url").distinct()
+    return no_catalog.join(attempted, "url", "left_anti").select(
         "url", "tasks", "first_queued_at"
     )
 
