@@ -7,6 +7,8 @@ executor never takes intermediate results with it.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, from ``spark.checkpoint.dir``.
 
-    Raises when it is unset: a machine-local default would not survive the loss
-    of the node that wrote it.
+    When it is unset, a session that runs in one process gets a temporary folder
+    of its own. Any other session raises: a machine-local default would not
+    survive the loss of the node that wrote it.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="exeledger-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder on shared storage before running this job"
@@ -45,6 +51,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Like `cut_lineage`, but columnar: later steps read only the columns they need.
+    The table stays until the checkpoint folder is cleaned.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to `path` finished (its _SUCCESS marker exists)."""
     jvm = spark.sparkContext._jvm
