@@ -1,9 +1,9 @@
 """Link similar items that share a bucket, and find the groups that links connect.
 
 Comparing all items of a bucket with each other grows with the square of its size. Here each
-item is first compared with its bucket's smallest item only. Items already connected by the links
-found need no further comparison, so what is left are pairs between different groups of a bucket.
-No pair of items that share a bucket stays unconnected if they are similar.
+item is first compared with one leader of its bucket only, then with another. Items that the
+links found connect need no further comparison, so what is left are pairs between different
+groups of a bucket. No pair of items that share a bucket stays unconnected if they are similar.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from exeledger.session import saved
 
 FILTER_BITS = 1 << 22
+#: Leaders of a bucket that its items are compared with before other pairs are.
+LEADERS = 2
 
 
 def connected(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -26,24 +28,30 @@ def connected(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) ->
     """
     bucket = Window.partitionBy("bucket")
     crowded = saved(
-        buckets.withColumns({"leader": F.min("id").over(bucket), "last": F.max("id").over(bucket)})
-        .where("leader < last")
-        .drop("last"),
+        buckets.withColumns({"least": F.min("id").over(bucket), "most": F.max("id").over(bucket)})
+        .where("least < most")
+        .select("bucket", "id"),
         "buckets",
     )
-    stars = crowded.where("leader < id").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = saved(similar(stars), "links")
-    groups = components(links)
-
-    joined = crowded.where("leader < id").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-    mixed = joined.withColumns({"least": F.min("group").over(bucket), "most": F.max("group").over(bucket)}).where(
-        "least < most"
-    )
-    left, right = (
-        mixed.select("bucket", F.col("id").alias(i), F.col("group").alias(f"group_{i}")) for i in ("a", "b")
-    )
-    rest = left.join(right, "bucket").where("group_a != group_b and a < b").select("a", "b").distinct()
-    return components(links.unionByName(saved(similar(rest), "links")))
+    groups, links = crowded.select("id", F.col("id").alias("component")).limit(0), None
+    for turn in range(LEADERS + 1):
+        grouped = crowded.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+        mixed = grouped.withColumns({"least": F.min("group").over(bucket), "most": F.max("group").over(bucket)}).where(
+            "least < most"
+        )
+        if turn < LEADERS:
+            item = F.struct(F.xxhash64(F.lit(turn), "id"), F.col("id").alias("id"), F.col("group").alias("group"))
+            met = mixed.withColumn("leader", F.min(item).over(bucket)).where("group != leader.group")
+            pairs = met.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
+        else:
+            left, right = (
+                mixed.select("bucket", F.col("id").alias(i), F.col("group").alias(f"group_{i}")) for i in ("a", "b")
+            )
+            pairs = left.join(right, "bucket").where("group_a != group_b and a < b").select("a", "b")
+        found = saved(similar(pairs.distinct()), "links")
+        links = links.unionByName(found) if links else found
+        groups = components(links)
+    return groups
 
 
 def components(links: DataFrame) -> DataFrame:
