@@ -20,6 +20,8 @@ from exeledger.session import saved
 EDITS = 1
 #: Shorter lines say little and repeat by chance.
 MIN_CHARS = 30
+#: An edit changes a word, cuts one in two or joins two.
+BITS_PER_EDIT = 3
 
 
 def segment_hashes(line: Column, edits: int) -> Column:
@@ -39,6 +41,15 @@ def segment_hashes(line: Column, edits: int) -> Column:
     return F.array_distinct(F.array(*hashes))
 
 
+def word_bits(line: Column) -> Column:
+    """Which words occur an odd number of times, as bits by their hash; an edit flips `BITS_PER_EDIT` at most."""
+
+    def flipped(bits: Column, word: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(word), F.lit(64))))
+
+    return F.aggregate(F.split(line, " "), F.lit(0).cast("long"), flipped)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that takes part: its document's key, place and normal form with its hash."""
     lines = docs.select(document_key().alias("doc"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
@@ -56,17 +67,22 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     the order of document ids and places; documents without an id come last. Lines are told
     apart by a 64-bit hash.
     """
-    lines = saved(_lines(docs).withColumn("segments", segment_hashes(F.col("line"), edits)).drop("line"), "lines")
+    line = F.col("line")
+    lines = saved(
+        _lines(docs).withColumns({"segments": segment_hashes(line, edits), "bits": word_bits(line)}).drop("line"), "lines"
+    )
     distinct = saved(
         lines.groupBy("id").agg(
-            F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"), F.first("segments").alias("segments")
+            F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"), F.first("segments").alias("segments"), F.first("bits").alias("bits")
         ),
         "distinct",
     )
     groups = connected(
-        distinct.select(F.explode("segments").alias("bucket"), "id"), lambda pairs: _similar(pairs, docs, edits)
+        distinct.select(F.explode("segments").alias("bucket"), "id", "bits"),
+        lambda pairs: _similar(pairs, docs, edits),
+        BITS_PER_EDIT * edits,
     )
-    named = distinct.drop("segments").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    named = distinct.drop("segments", "bits").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
     firsts = named.groupBy("group").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).where("n > 1").drop("n")
     repeated = named.select("id", "group").join(firsts, "group").select("id", "keep")
     return (
@@ -83,7 +99,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = saved(
         possibly_in(_lines(docs).select("id", "line"), "id", wanted)
-        .join(wanted, "id", "left_semi")
+        .join(wanted, "id")
         .groupBy("id")
         .agg(F.min("line").alias("line")),
         "texts",

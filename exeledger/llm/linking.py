@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exeledger.session import saved
@@ -20,17 +20,23 @@ FILTER_BITS = 1 << 22
 LEADERS = 2
 
 
-def connected(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connected(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], bits_apart: int = 64) -> DataFrame:
     """Groups of items connected by similarity: id and component, the group's smallest id.
 
-    `buckets` holds bucket and id, each pair once. `similar` takes pairs (a, b) and returns those that
-    are links. Items in no link, and the smallest of each group, have no row.
+    `buckets` holds bucket, id and bits, a 64-bit sketch of the item, each once. Items whose sketches
+    differ in more than `bits_apart` bits can't be similar and aren't paired. `similar` takes pairs
+    (a, b) and returns those that are links. Items in no link, and the smallest of each group, have
+    no row.
     """
+
+    def near(a: str, b: str) -> Column:
+        return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= bits_apart
+
     bucket = Window.partitionBy("bucket")
     crowded = saved(
         buckets.withColumns({"least": F.min("id").over(bucket), "most": F.max("id").over(bucket)})
         .where("least < most")
-        .select("bucket", "id"),
+        .select("bucket", "id", "bits"),
         "buckets",
     )
     groups, links = crowded.select("id", F.col("id").alias("component")).limit(0), None
@@ -40,15 +46,17 @@ def connected(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) ->
             "least < most"
         )
         if turn < LEADERS:
-            item = F.struct(F.xxhash64(F.lit(turn), "id"), F.col("id").alias("id"), F.col("group").alias("group"))
+            item = F.struct(F.xxhash64(F.lit(turn), "id"), F.col("id").alias("id"), F.col("group").alias("group"), "bits")
             met = mixed.withColumn("leader", F.min(item).over(bucket)).where("group != leader.group")
+            met = met.where(near("bits", "leader.bits"))
             pairs = met.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
         else:
             left, right = (
-                mixed.select("bucket", F.col("id").alias(i), F.col("group").alias(f"group_{i}")) for i in ("a", "b")
+                mixed.select("bucket", F.col("id").alias(i), F.col("group").alias(f"group_{i}"), F.col("bits").alias(f"bits_{i}"))
+                for i in ("a", "b")
             )
-            pairs = left.join(right, "bucket").where("group_a != group_b and a < b").select("a", "b")
-        found = saved(similar(pairs.distinct()), "links")
+            pairs = left.join(right, "bucket").where(F.expr("group_a != group_b and a < b") & near("bits_a", "bits_b"))
+        found = saved(similar(pairs.select("a", "b").distinct()), "links")
         links = links.unionByName(found) if links else found
         groups = components(links)
     return groups
@@ -83,7 +91,8 @@ def possibly_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """Drop `rows` whose `column` (a hash) surely isn't among `wanted`, before they are moved.
 
     `wanted` is reduced to a bitmap of fixed size, so it can be sent to every task. Some other rows
-    pass, the more the larger `wanted` is; a join has to follow.
+    pass, the more the larger `wanted` is; an inner join has to follow (Spark would move a semi join
+    to before this one).
     """
     place = F.pmod(F.col(column), F.lit(FILTER_BITS))
     bits = (

@@ -98,7 +98,7 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
         F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
         lambda i: F.xxhash64(i, F.slice("registers", i * BAND + 1, BAND)),
     )
-    buckets = sets.select(F.explode(bands).alias("bucket"), "id")
+    buckets = sets.select(F.explode(bands).alias("bucket"), "id", F.lit(0).cast("long").alias("bits"))
     groups = connected(buckets, lambda pairs: _similar(pairs, sets, docs, width, percent))
     firsts = sets.join(groups, "id", "left").select(
         "set_one", "set_two", F.coalesce("component", "id").alias("first")
@@ -128,7 +128,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, per
     texts = possibly_in(keyed, "text_hash", wanted.select(F.col("doc.text_hash").alias("text_hash")))
     # Repeated rows have one key and one text.
     full = saved(
-        texts.join(wanted, "doc", "left_semi")
+        texts.join(wanted, "doc")
         .dropDuplicates(["doc"])
         .select("doc", _set_of(width)("text").alias("set")),
         "full",
