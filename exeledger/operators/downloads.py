@@ -61,18 +61,18 @@ def attempts_with_facts(fetch_log: DataFrame) -> DataFrame:
 
     Columns: url, fetch_id, fetched_at, http_status, error, rel_path, n_bytes,
     valid, machine, size_of_image, n_imports, n_exports. Only attempts with
-    status 200 and a body go through the PE reader; the others get null facts
-    without leaving the JVM.
+    status 200 go through the PE reader, and only their bodies are read; the others
+    get null facts without leaving the JVM.
     """
     keys = ("url", "fetch_id", "fetched_at", "http_status", "error", "rel_path")
-    ok = (F.col("http_status") == 200) & F.col("content").isNotNull()
+    ok = F.col("http_status") == 200
     bodies = fetch_log.where(ok).select(
-        *keys, F.octet_length("content").cast("long").alias("n_bytes"), "content"
+        *keys, F.coalesce(F.octet_length("content"), F.lit(0)).cast("long").alias("n_bytes"), "content"
     )
     inspected = inspect_pe(bodies).drop("content")
     others = fetch_log.where(~F.coalesce(ok, F.lit(False))).select(
         *keys,
-        F.when(F.col("http_status") == 200, F.lit(0)).cast("long").alias("n_bytes"),
+        F.lit(None).cast("long").alias("n_bytes"),
         F.lit(False).alias("valid"),
         F.lit(None).cast("int").alias("machine"),
         F.lit(None).cast("long").alias("size_of_image"),
@@ -130,12 +130,9 @@ def parse_failures(fetch_log: DataFrame) -> DataFrame:
     )
 
 
-# Fewest attempts that make a URL "hot": its attempts are then matched by a
-# broadcast join, next to the scan, instead of all landing in one join task.
-HOT_URL_MIN_ATTEMPTS = 100_000
-# Most hot URLs ever broadcast. The hot threshold rises with the log so that
-# rows / threshold, a bound on the number of hot URLs, stays under this.
-HOT_URL_BROADCAST_LIMIT = 100_000
+# Parts that every URL's attempts are dealt into for a join, so that a URL with a
+# large share of the log is not one task.
+URL_PARTS = 32
 
 
 def retry_after_failure(fetch_log: DataFrame) -> DataFrame:
@@ -144,34 +141,24 @@ def retry_after_failure(fetch_log: DataFrame) -> DataFrame:
     Columns: url, failures_before, first_attempt_at, first_success_at. The
     first attempt and the first success are struct minima of one grouped
     aggregate; failures before the first success are counted after joining
-    the attempts back to those candidates. A URL holding a large share of the
-    log would make that join one huge task, so candidates with many attempts
-    are broadcast (their number is bounded by rows / threshold) and only the
-    rest go through the shuffled join. The count afterwards is combined
-    map-side, so the hot URL reaches the final shuffle as partial sums.
+    the attempts back to those candidates. For that join each URL's attempts are
+    dealt into :data:`URL_PARTS` parts and each candidate is repeated for every
+    part. The count afterwards is combined map-side.
     """
     key = F.struct("fetched_at", "fetch_id")
     ok = F.col("http_status") == 200
     per_url = fetch_log.groupBy("url").agg(
         F.min(F.struct(key.alias("k"), F.coalesce(ok, F.lit(False)).alias("ok"))).alias("first"),
         F.min(F.when(ok, key)).alias("first_ok"),
-        F.count(F.lit(1)).alias("attempts"),
     )
     candidates = per_url.where(~F.col("first.ok") & F.col("first_ok").isNotNull()).select(
         "url",
         F.col("first.k.fetched_at").alias("first_attempt_at"),
         F.col("first_ok"),
-        F.col("attempts"),
-    )
-    attempts = fetch_log.select("url", key.alias("k"))
-    rows = attempts.count()
-    hot_threshold = max(HOT_URL_MIN_ATTEMPTS, -(-rows // HOT_URL_BROADCAST_LIMIT))
-    is_hot = F.col("attempts") >= hot_threshold
-    hot = F.broadcast(candidates.where(is_hot).drop("attempts"))
-    cold = candidates.where(~is_hot).drop("attempts")
-    matched = attempts.join(hot, "url").unionByName(
-        attempts.join(hot.select("url"), "url", "left_anti").join(cold, "url")
+        F.explode(F.sequence(F.lit(0), F.lit(URL_PARTS - 1))).alias("part"),
     )
+    part = F.coalesce(F.pmod("fetch_id", F.lit(URL_PARTS)), F.lit(0)).cast("int")
+    matched = fetch_log.select("url", key.alias("k"), part.alias("part")).join(candidates, ["url", "part"])
     return (
         matched.groupBy("url", "first_attempt_at", "first_ok")
         .agg(F.count_if(F.col("k") < F.col("first_ok")).alias("failures_before"))

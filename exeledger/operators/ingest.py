@@ -5,7 +5,7 @@ Every distinct task path gets exactly one status, the first that applies:
 1. ``invalid_path``: null, or under two characters.
 2. ``duplicate``: its URL is already in the catalog; nothing is downloaded.
 3. ``download_error``: no attempt, or the latest attempt is not status 200.
-4. ``parse_error``: the body is not a PE image.
+4. ``parse_error``: the body is not a PE image, or ends before its SizeOfImage.
 5. ``unsupported_architecture``: machine is neither x86 nor x64.
 6. ``size_overflow``: SizeOfImage does not fit the signed 32-bit column.
 7. ``invalid_type``: the last three characters are neither DLL nor EXE.
@@ -57,22 +57,13 @@ def distinct_task_urls(tasks: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Da
     )
 
 
-# Largest number of URLs shipped to every task to pre-filter the download log.
-BROADCAST_URL_LIMIT = 200_000  # about 20 MB of URLs
-
-
 def attempts_for(paths: DataFrame, fetch_log: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """The download attempts of the URLs of `paths` only.
 
     A micro-batch names few URLs compared with the whole log, so the log is
-    cut to those URLs before any body is inspected. The URL set is broadcast
-    only when its counted size is under :data:`BROADCAST_URL_LIMIT`; beyond
-    that an ordinary semi-join is used.
+    cut to those URLs before any body is inspected.
     """
     urls = paths.where(is_valid_path(F.col("path"))).select(full_url(F.col("path"), base_url).alias("url"))
-    n = urls.count()
-    if n <= BROADCAST_URL_LIMIT:
-        return fetch_log.join(F.broadcast(urls), "url", "left_semi")
     return fetch_log.join(urls, "url", "left_semi")
 
 
@@ -130,7 +121,7 @@ def route_outcomes(
         F.when(~is_valid_path(path), F.lit(STATUS_INVALID_PATH))
         .when(F.col("__known").isNotNull(), F.lit(STATUS_DUPLICATE))
         .when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit(STATUS_DOWNLOAD_ERROR))
-        .when(~F.coalesce(F.col("valid"), F.lit(False)), F.lit(STATUS_PARSE_ERROR))
+        .when(~F.coalesce(F.col("valid"), F.lit(False)) | F.col("size_of_image").isNull(), F.lit(STATUS_PARSE_ERROR))
         .when(~F.col("machine").isin(MACHINE_I386, MACHINE_AMD64), F.lit(STATUS_UNSUPPORTED_ARCH))
         .when(F.col("size_of_image") > MAX_SIGNED_INT32, F.lit(STATUS_SIZE_OVERFLOW))
         .when(~file_type(path).isin("DLL", "EXE"), F.lit(STATUS_INVALID_TYPE))
@@ -138,7 +129,7 @@ def route_outcomes(
     )
     looked = ~F.col("status").isin(STATUS_INVALID_PATH, STATUS_DUPLICATE)
     return (
-        joined.withColumn("url", F.when(is_valid_path(path), full_url(path, base_url)))
+        joined.withColumn("url", full_url(path, base_url))
         .withColumn("status", status)
         .withColumn("http_status", F.when(looked, F.col("http_status")))
         .withColumn("error", F.when(looked, F.col("error")))

@@ -8,6 +8,7 @@ per job and prunes, pushes down and co-partitions across operator boundaries.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from ..operators import catalog as cat
 from ..operators import dispatch, downloads, ingest, listing, manifests
 from ..operators.pe import architecture, inspect_pe
 from ..schemas import MACHINE_AMD64, MACHINE_I386
+from ..session import scratch_path
 from ..sources.tables import read_table
 from . import reports
 
@@ -239,7 +241,9 @@ def catalog_create(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "files_metadata")
     try:
         existing = spark.read.parquet(path)
-    except Exception:  # no catalog yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return cat.empty_catalog(spark)
     return existing.select(*[F.col(f.name).cast(f.dataType) for f in cat.CATALOG_SCHEMA.fields])
 
@@ -457,4 +461,5 @@ def roundtrip_lines(spark: SparkSession, queue: str, lines: DataFrame) -> DataFr
 def malicious_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from .classifier import train_and_score
 
-    return train_and_score(_catalog(spark, data_dir), catalog_after_ingest(spark, data_dir))
+    model_dir = scratch_path(spark, "malicious-classifier")
+    return train_and_score(_catalog(spark, data_dir), catalog_after_ingest(spark, data_dir), model_dir)

@@ -63,10 +63,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to `path` finished (its _SUCCESS marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    """True when an output that :func:`write_once` or a task file writer finished is at `path`."""
+    files, folder = _file_system(spark, path)
+    return files.exists(folder)
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
 def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> bool:
@@ -74,13 +78,30 @@ def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
     Outputs keyed by a run or micro-batch id are deterministic, so a replay
     that finds its output complete keeps it; nothing already written is ever
-    replaced or removed. Returns True when this call wrote.
+    replaced or removed. Rows are written to a folder of this attempt, hidden from
+    readers, which takes its final name when it is whole. An interrupted attempt
+    leaves such a folder behind and no rows. Returns True when this call wrote.
     """
     spark = df.sparkSession
     if is_complete(spark, path):
         return False
-    writer = df.write.mode("append")
+    attempt = attempt_path(path)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(attempt)
+    finish(spark, attempt, path)
     return True
+
+
+def attempt_path(path: str) -> str:
+    """A hidden folder beside `path` for one attempt at writing it."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_attempt-{uuid.uuid4().hex[:12]}-{name.replace('=', '-')}"
+
+
+def finish(spark: SparkSession, attempt: str, path: str) -> None:
+    """Give a whole `attempt` its final name."""
+    files, folder = _file_system(spark, path)
+    if not files.rename(_file_system(spark, attempt)[1], folder):
+        raise RuntimeError(f"could not move {attempt} to {path}")

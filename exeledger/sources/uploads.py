@@ -8,10 +8,13 @@ download stage as file bodies and come out as the index page table.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.fetch import DEFAULT_MAX_BYTES, DEFAULT_TIMEOUT_S, fetch_contents, http_get
+from ..operators.fetch import DEFAULT_TIMEOUT_S, fetch_contents, http_get
 from ..schemas import DEFAULT_BASE_URL
 
 
@@ -50,24 +53,39 @@ def manifest_file_stream(
     return _manifest_columns(reader.text(folder, wholetext=True))
 
 
+def decode_page(body: bytes | None) -> str | None:
+    """The text of a page in the charset that its beginning declares, UTF-8 if none is known."""
+    if body is None:
+        return None
+    declared = re.search(rb"charset\s*=\s*[\"']?([\w-]+)", body[:2048], re.I)
+    try:
+        return body.decode(declared[1].decode() if declared else "utf-8", "replace")
+    except LookupError:
+        return body.decode("utf-8", "replace")
+
+
+def _decode_batch(bodies: pd.Series) -> pd.Series:
+    return bodies.map(decode_page)
+
+
 def fetch_index_pages(
     pages: DataFrame,
     fetcher=http_get,
     timeout: float = DEFAULT_TIMEOUT_S,
-    max_bytes: int = DEFAULT_MAX_BYTES,
     base_url: str = DEFAULT_BASE_URL,
 ) -> DataFrame:
     """Fetch index pages given as (listing, url): the columns of the index page table.
 
     A page that does not return 200 keeps its status and gets no html, so it
-    yields an empty pool rather than an error.
+    yields an empty pool rather than an error. Index pages grow with the folders they
+    list, so their size has no limit. Bytes that the page's charset can't read are replaced.
     """
-    fetched = fetch_contents(pages.select("url"), fetcher, timeout, max_bytes, base_url=base_url)
+    fetched = fetch_contents(pages.select("url"), fetcher, timeout, None, base_url=base_url)
     return pages.join(fetched, "url").select(
         F.xxhash64("url", F.current_timestamp()).alias("page_id"),
         "listing",
         "url",
         "http_status",
         F.current_timestamp().alias("fetched_at"),
-        F.when(F.col("http_status") == 200, F.decode("content", "UTF-8")).alias("html"),
+        F.when(F.col("http_status") == 200, F.pandas_udf(_decode_batch, "string")("content")).alias("html"),
     )

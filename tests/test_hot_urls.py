@@ -1,4 +1,4 @@
-"""URLs with many attempts take the broadcast branch and still give exact results."""
+"""Attempts dealt into parts give exact results, whatever the number of parts."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from exeledger.plans import jobs
 from exeledger.plans.reference_sql import REFERENCE_SQL
 
 
-@pytest.mark.parametrize("threshold", [1, 3])
+@pytest.mark.parametrize("parts", [1, 3])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_retry_after_failure_with_hot_urls(spark, data_root, monkeypatch, folder, threshold):
-    monkeypatch.setattr(downloads, "HOT_URL_MIN_ATTEMPTS", threshold)
+def test_retry_after_failure_with_hot_urls(spark, data_root, monkeypatch, folder, parts):
+    monkeypatch.setattr(downloads, "URL_PARTS", parts)
     data_dir = f"{data_root}/{folder}"
     got = as_multiset(spark_rows(jobs.retry_after_failure(spark, data_dir)))
     want = as_multiset(duckdb_rows(REFERENCE_SQL["retry_after_failure"], data_dir, ("fetch_log",)))
@@ -20,7 +20,7 @@ def test_retry_after_failure_with_hot_urls(spark, data_root, monkeypatch, folder
 
 
 def test_hot_url_ties_and_nulls(spark, monkeypatch):
-    monkeypatch.setattr(downloads, "HOT_URL_MIN_ATTEMPTS", 4)
+    monkeypatch.setattr(downloads, "URL_PARTS", 4)
     rows = [
         # hot: five attempts, two failures (one with a null status) before the first 200
         ("h", 1, "2024-01-01 00:00:00", 500),

@@ -63,14 +63,18 @@ def test_fetch_from_local_files(spark, scratch):
     with open(f"{root}/0/big.exe", "wb") as f:
         f.write(bytes(5000))
     base = f"file://{root}"
+    with open(f"{root}/0/größe日.exe", "wb") as f:
+        f.write(b"MZ")
     urls = spark.createDataFrame(
-        [(f"{base}/0/a.exe",), (f"{base}/0/big.exe",), (f"{base}/0/missing.exe",),
+        [(f"{base}/0/größe日.exe",), (f"{base}/0/a.exe",), (f"{base}/0/big.exe",), (f"{base}/0/missing.exe",),
          (f"{base}/../etc/passwd",), (f"{base}@evil/x.exe",), ("http://elsewhere/0/a.exe",)],
         "url string",
     )
     got = {r.url: r for r in fetch.fetch_contents(urls, max_bytes=1000, base_url=base, partitions=3).collect()}
     assert got[f"{base}/0/a.exe"].http_status == 200 and len(got[f"{base}/0/a.exe"].content) == 102
     assert got[f"{base}/0/big.exe"].content is None and "exceeds" in got[f"{base}/0/big.exe"].error
+    assert got[f"{base}/0/big.exe"].http_status is None
+    assert got[f"{base}/0/größe日.exe"].content == b"MZ"
     assert got[f"{base}/0/missing.exe"].content is None and got[f"{base}/0/missing.exe"].error
     for bad in (f"{base}/../etc/passwd", f"{base}@evil/x.exe", "http://elsewhere/0/a.exe"):
         assert got[bad].error.startswith("refused") and got[bad].content is None
