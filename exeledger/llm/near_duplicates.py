@@ -23,6 +23,8 @@ REGISTERS = 256
 MANTISSA_BITS = 10
 #: 42 bands of 6 registers miss a pair of similarity 0.8 in 3 of a million cases.
 BAND = 6
+#: Documents of a block whose full sets one task holds.
+BLOCK_DOCS = 2000
 #: Chance that registers of different minima agree.
 CHANCE = 0.17 / 2**MANTISSA_BITS
 
@@ -134,21 +136,25 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, per
         "full",
     )
 
-    @F.pandas_udf("boolean")
-    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
-        def one(a: bytes, b: bytes) -> bool:
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    # Documents are dealt into blocks and pairs meet in the cell of their two blocks, so a
+    # document in many pairs is sent once to each cell and not with every pair.
+    blocks = max(1, -(-full.count() // BLOCK_DOCS))
+    cells = likely.withColumns({i * 2: F.pmod(F.xxhash64(i), F.lit(blocks)) for i in "ab"})
+    cell = (F.col("aa").alias("of_a"), F.col("bb").alias("of_b"))
+    needed = cells.select(*cell, F.explode(F.array("a", "b")).alias("doc")).distinct().join(full, "doc")
+    kind = likely.schema["a"].dataType.simpleString()
+
+    def confirm(pairs: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+        of = {(d["doc_id"], d["text_hash"]): np.frombuffer(s, np.uint64) for d, s in zip(sets["doc"], sets["set"])}
+
+        def linked(a: dict, b: dict) -> bool:
+            a, b = (of[d["doc_id"], d["text_hash"]] for d in (a, b))
             common = len(np.intersect1d(a, b, assume_unique=True))
             return 100 * common >= percent * (len(a) + len(b) - common)
 
-        return pd.Series([one(a, b) for a, b in zip(left, right)], dtype=bool)
+        return pairs.loc[[linked(a, b) for a, b in zip(pairs["a"], pairs["b"])], ["a", "b"]]
 
-    return (
-        likely.join(full.withColumnsRenamed({"doc": "a", "set": "set_a"}), "a")
-        .join(full.withColumnsRenamed({"doc": "b", "set": "set_b"}), "b")
-        .where(linked("set_a", "set_b"))
-        .select("a", "b")
-    )
+    return cells.groupBy("aa", "bb").cogroup(needed.groupBy("of_a", "of_b")).applyInPandas(confirm, f"a {kind}, b {kind}")
 
 
 def _set_of(width: int):
