@@ -8,7 +8,7 @@ corrected for chance, sorts out most others, and full sets confirm every link.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,8 +23,9 @@ REGISTERS = 256
 MANTISSA_BITS = 10
 #: 42 bands of 6 registers miss a pair of similarity 0.8 in 3 of a million cases.
 BAND = 6
-#: Documents of a block whose full sets one task holds.
+#: Documents of a block, of which a task holds two, and pairs that it judges at once.
 BLOCK_DOCS = 2000
+JUDGED_PAIRS = 20_000
 #: Chance that registers of different minima agree.
 CHANCE = 0.17 / 2**MANTISSA_BITS
 
@@ -112,49 +113,57 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of `pairs` whose full sets reach the similarity."""
-    of = {i: sets.select(F.col("id").alias(i), F.col("n").alias(f"n_{i}"), F.col("registers").alias(i * 2)) for i in "ab"}
-    equal = F.size(F.filter(F.zip_with("aa", "bb", lambda x, y: x == y), lambda same: same)) / REGISTERS
-    estimate = (equal - CHANCE) / (1 - CHANCE)
-    smaller, larger, bound = F.least("n_a", "n_b"), F.greatest("n_a", "n_b"), percent / 100
-    # Five standard deviations below the bound, a link is out of the question.
-    error = F.sqrt(bound * (1 - bound) / F.least(smaller, F.lit(REGISTERS)))
-    likely = saved(
-        pairs.join(of["a"], "a")
-        .join(of["b"], "b")
-        .where((100 * smaller >= percent * larger) & (estimate >= bound - 5 * error))
-        .select("a", "b"),
-        "likely",
-    )
+    bound = percent / 100
+
+    def estimated(a: np.ndarray, b: np.ndarray, items: pd.DataFrame) -> np.ndarray:
+        sizes, codes = items["n"].to_numpy(), np.stack(items["registers"])
+        smaller, larger = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+        estimate = ((codes[a] == codes[b]).mean(axis=1) - CHANCE) / (1 - CHANCE)
+        # Five standard deviations below the bound, a link is out of the question.
+        error = np.sqrt(bound * (1 - bound) / np.minimum(smaller, REGISTERS))
+        return (100 * smaller >= percent * larger) & (estimate >= bound - 5 * error)
+
+    def confirmed(a: np.ndarray, b: np.ndarray, items: pd.DataFrame) -> np.ndarray:
+        full = [np.frombuffer(s, np.uint64) for s in items["set"]]
+        common = np.array([len(np.intersect1d(full[i], full[j], assume_unique=True)) for i, j in zip(a, b)])
+        sizes = np.array([len(s) for s in full])
+        return 100 * common >= percent * (sizes[a] + sizes[b] - common)
+
+    likely = saved(_in_cells(saved(pairs, "pairs"), sets.withColumnRenamed("id", "doc"), estimated), "likely")
     wanted = saved(likely.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "wanted")
     keyed = docs.select(document_key().alias("doc"), "text").withColumn("text_hash", F.col("doc.text_hash"))
     texts = possibly_in(keyed, "text_hash", wanted.select(F.col("doc.text_hash").alias("text_hash")))
     # Repeated rows have one key and one text.
-    full = saved(
-        texts.join(wanted, "doc")
-        .dropDuplicates(["doc"])
-        .select("doc", _set_of(width)("text").alias("set")),
-        "full",
-    )
-
-    # Documents are dealt into blocks and pairs meet in the cell of their two blocks, so a
-    # document in many pairs is sent once to each cell and not with every pair.
-    blocks = max(1, -(-full.count() // BLOCK_DOCS))
-    cells = likely.withColumns({i * 2: F.pmod(F.xxhash64(i), F.lit(blocks)) for i in "ab"})
-    cell = (F.col("aa").alias("of_a"), F.col("bb").alias("of_b"))
-    needed = cells.select(*cell, F.explode(F.array("a", "b")).alias("doc")).distinct().join(full, "doc")
-    kind = likely.schema["a"].dataType.simpleString()
+    full = texts.join(wanted, "doc").dropDuplicates(["doc"]).select("doc", _set_of(width)("text").alias("set"))
+    return _in_cells(likely, saved(full, "full"), confirmed)
 
-    def confirm(pairs: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
-        of = {(d["doc_id"], d["text_hash"]): np.frombuffer(s, np.uint64) for d, s in zip(sets["doc"], sets["set"])}
 
-        def linked(a: dict, b: dict) -> bool:
-            a, b = (of[d["doc_id"], d["text_hash"]] for d in (a, b))
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            return 100 * common >= percent * (len(a) + len(b) - common)
+def _in_cells(
+    pairs: DataFrame, items: DataFrame, judge: Callable[[np.ndarray, np.ndarray, pd.DataFrame], np.ndarray]
+) -> DataFrame:
+    """Those of `pairs` (a, b) that `judge` accepts, given rows of `items` (doc and its data).
 
-        return pairs.loc[[linked(a, b) for a, b in zip(pairs["a"], pairs["b"])], ["a", "b"]]
-
-    return cells.groupBy("aa", "bb").cogroup(needed.groupBy("of_a", "of_b")).applyInPandas(confirm, f"a {kind}, b {kind}")
+    Documents are dealt into blocks and pairs meet in the cell of their two blocks, so a document in
+    many pairs is sent once to each cell and not with every pair.
+    """
+    blocks = max(1, -(-pairs.select(F.explode(F.array("a", "b"))).distinct().count() // BLOCK_DOCS))
+    cells = pairs.withColumns({f"cell_{i}": F.pmod(F.xxhash64(i), F.lit(blocks)) for i in "ab"})
+    cell = (F.col("cell_a").alias("of_a"), F.col("cell_b").alias("of_b"))
+    needed = cells.select(*cell, F.explode(F.array("a", "b")).alias("doc")).distinct().join(items, "doc")
+    kind = pairs.schema["a"].dataType.simpleString()
+
+    def accepted(pairs: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        place = {(d["doc_id"], d["text_hash"]): n for n, d in enumerate(items["doc"])}
+        a, b = (np.array([place[d["doc_id"], d["text_hash"]] for d in pairs[i]], int) for i in "ab")
+        parts = [slice(n, n + JUDGED_PAIRS) for n in range(0, len(pairs), JUDGED_PAIRS)]
+        good = [judge(a[part], b[part], items) for part in parts]
+        return pairs.loc[np.concatenate(good) if good else [], ["a", "b"]]
+
+    return (
+        cells.groupBy("cell_a", "cell_b")
+        .cogroup(needed.groupBy("of_a", "of_b"))
+        .applyInPandas(accepted, f"a {kind}, b {kind}")
+    )
 
 
 def _set_of(width: int):
