@@ -70,8 +70,8 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 def trained(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Train on `text` and `lang` of at most `rows_per_language` documents of each language.
 
-    They are chosen by a hash of their text. Without labelled text the model knows no language and
-    finds every text undetermined.
+    They are the different texts of least hash, so copies count once. Without labelled text the model
+    knows no language and finds every text undetermined.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,9 +83,23 @@ def trained(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Lang
                 "counts": [(c / c.sum()).astype("<f4").tobytes() for _, c in pairs],
             })
 
-    # A text's hash ranks it, so tasks keep few rows of a language before any are moved.
-    ranked = docs.where("text is not null and lang is not null").select(
-        "lang", "text", F.expr("row_number() over (partition by lang order by xxhash64(text))").alias("place")
+    labelled = docs.where("text is not null and lang is not null").select(
+        "lang", "text", F.xxhash64("text").alias("hash")
+    )
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()
+    if not sizes:
+        return _fit([])
+    # Hashes are spread evenly, so about twice the wanted texts lie below a language's bound and
+    # only those are moved.
+    bounds = F.create_map(*[
+        F.lit(value)
+        for r in sizes
+        for value in (r["lang"], min(2**63 - 1, 2 * rows_per_language * 2**64 // max(1, r["texts"]) - 2**63))
+    ])
+    ranked = (
+        labelled.where(F.col("hash") <= bounds[F.col("lang")])
+        .dropDuplicates(["lang", "hash"])
+        .withColumn("place", F.expr("row_number() over (partition by lang order by hash)"))
     )
     rows = ranked.where(F.col("place") <= rows_per_language).mapInPandas(
         count, "lang string, buckets binary, counts binary"

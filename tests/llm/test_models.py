@@ -31,3 +31,14 @@ def test_quality_of_held_out_documents(spark, data_root, make_docs, odd_texts):
     odd = make_docs(odd_texts).select(quality.judged(F.col("text"), model).alias("q")).collect()
     assert all(0 <= r["q"]["top_chance"] <= 1 and 0 <= r["q"]["expected_grade"] <= 2 for r in odd)
     assert quality.trained(docs, ratings.limit(0)).judge("text") == (0.0, 1.0, True)
+
+
+def test_copies_of_one_text_do_not_crowd_out_a_language(spark):
+    # Made-up sentences; one of them fills most rows of its language.
+    english = [(f"the {a} cat sat with the {b} dogs", "en") for a in range(8) for b in range(8)]
+    german = [(f"die {a} katze lag bei den {b} hunden", "de") for a in range(8) for b in range(8)]
+    rows = english + german + [("zzz qqq xxx", "en")] * 2000
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language.trained(docs, rows_per_language=50)
+    assert model.predict("the cat sat with the dogs")[0] == "en"
+    assert model.predict("die katze lag bei den hunden")[0] == "de"
