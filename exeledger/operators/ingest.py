@@ -19,7 +19,9 @@ share one hash partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.paths import file_type, full_url, is_valid_path, malicious_label, strip_base
@@ -37,8 +39,10 @@ from ..schemas import (
     STATUS_STORED,
     STATUS_UNSUPPORTED_ARCH,
 )
-from .catalog import MAX_SIGNED_INT32, to_catalog_row
+from ..session import cut_lineage, is_complete, write_once
+from .catalog import MAX_SIGNED_INT32, append_new, create_catalog, to_catalog_row
 from .downloads import latest_with_facts
+from .fetch import DEFAULT_MAX_BYTES, DEFAULT_TIMEOUT_S, Fetcher, fetch_facts, http_get
 from .pe import architecture
 
 
@@ -103,20 +107,48 @@ def route_outcomes(
     partitioned by path (as after :func:`task_path_counts`) the joins add no
     shuffle on that side.
     """
-    path = F.col("path")
-    rel = strip_base(F.col("url"), base_url)
-    known = (
-        catalog.select(strip_base(F.col("path"), base_url).alias("path"))
-        .where(path.isNotNull())
-        .dropDuplicates(["path"])
-        .withColumn("__known", F.lit(True))
-    )
     downloads = latest_with_facts(
         fetch_log.select("url", "fetch_id", "fetched_at", "http_status", "error", "rel_path", "content"),
-        key=rel,
+        key=strip_base(F.col("url"), base_url),
         key_name="path",
-    ).select("path", "http_status", "error", "valid", "machine", "size_of_image", "n_imports", "n_exports")
-    joined = paths.join(known, "path", "left").join(downloads, "path", "left")
+    )
+    return _routed(paths, _known_paths(catalog, base_url), downloads, base_url)
+
+
+def download_outcomes(
+    paths: DataFrame,
+    catalog: DataFrame,
+    fetcher: Fetcher = http_get,
+    timeout: float = DEFAULT_TIMEOUT_S,
+    max_bytes: int | None = DEFAULT_MAX_BYTES,
+    partitions: int | None = None,
+    base_url: str = DEFAULT_BASE_URL,
+) -> DataFrame:
+    """Like :func:`route_outcomes`, but download the files now instead of reading a log.
+
+    Only valid paths that the catalog lacks are requested, each once; `paths` must be
+    distinct. Save the result: every action on it downloads again.
+    """
+    known = _known_paths(catalog, base_url)
+    wanted = paths.where(is_valid_path(F.col("path"))).join(known, "path", "left_anti")
+    urls = wanted.select(full_url(F.col("path"), base_url).alias("url"))
+    facts = fetch_facts(urls, fetcher, timeout, max_bytes, partitions, base_url)
+    downloads = facts.withColumn("path", strip_base(F.col("url"), base_url))
+    return _routed(paths, known, downloads, base_url)
+
+
+def _known_paths(catalog: DataFrame, base_url: str) -> DataFrame:
+    paths = catalog.select(strip_base(F.col("path"), base_url).alias("path"))
+    return paths.where(F.col("path").isNotNull()).dropDuplicates(["path"]).withColumn("__known", F.lit(True))
+
+
+def _routed(paths: DataFrame, known: DataFrame, downloads: DataFrame, base_url: str) -> DataFrame:
+    """`paths` with their status, given the catalog's paths and the facts of each path's download."""
+    path = F.col("path")
+    facts = downloads.select(
+        "path", "http_status", "error", "valid", "machine", "size_of_image", "n_imports", "n_exports"
+    )
+    joined = paths.join(known, "path", "left").join(facts, "path", "left")
     status = (
         F.when(~is_valid_path(path), F.lit(STATUS_INVALID_PATH))
         .when(F.col("__known").isNotNull(), F.lit(STATUS_DUPLICATE))
@@ -155,3 +187,32 @@ def stored_rows(outcomes: DataFrame) -> DataFrame:
 def ingest_outcomes(tasks: DataFrame, catalog: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """Outcome of every distinct task path: path, url, status, http_status, error, tasks."""
     return route_outcomes(task_path_counts(tasks), catalog, fetch_log)
+
+
+def ingest_once(
+    spark: SparkSession,
+    tasks: DataFrame,
+    outcomes_of: Callable[[DataFrame, DataFrame], DataFrame],
+    catalog_dir: str,
+    outcome_folder: str,
+) -> DataFrame:
+    """Save the outcome of every distinct task path, then append the stored rows to the catalog.
+
+    `outcomes_of` takes the paths and the catalog's ``path`` column. A repeated call with the same
+    `outcome_folder` reads the saved outcomes back, so it neither downloads again nor takes its own
+    rows for duplicates; the append skips paths that the catalog holds.
+    """
+    create_catalog(spark, catalog_dir)
+    if not is_complete(spark, outcome_folder):
+        paths = cut_lineage(task_path_counts(tasks.select("path")))
+        outcomes = outcomes_of(paths, spark.read.parquet(catalog_dir).select("path"))
+        write_once(
+            outcomes.select(
+                "path", "url", "status", "http_status", "error", "tasks",
+                "size_of_image", "machine", "n_imports", "n_exports",
+            ),
+            outcome_folder,
+        )
+    outcomes = spark.read.parquet(outcome_folder)
+    append_new(spark, stored_rows(outcomes), catalog_dir)
+    return outcomes
