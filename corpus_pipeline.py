@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exeledger.llm import bpe, line_dedup, mixing, near_duplicates, quality, queries
+from exeledger.llm.words import WORD
 from exeledger.session import saved
 from exeledger.sources.tables import table_path
 
@@ -22,9 +23,9 @@ def select_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out lines that repeat earlier ones; documents of which nothing is left go."""
+    """Take out lines that repeat earlier ones; documents of which no word is left go."""
     left = line_dedup.deduplicated(docs)
-    return left.where("__removed = 0 or text != ''").select(*docs.columns)
+    return left.where((F.col("__removed") == 0) | F.col("text").rlike(WORD)).select(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -115,8 +115,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
 def deduplicated(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """`docs` with repeated lines taken out of `text`, and __lines and __removed, their numbers.
 
-    A document that loses every line of `MIN_CHARS` or more characters loses its short lines as
-    well, which leaves an empty text. Null texts stay null. Repeated rows are one document. Columns
+    All other lines stay as they are. Null texts stay null. Repeated rows are one document. Columns
     that begin with two underscores are reserved.
     """
     repeated = repeated_lines(docs, edits).withColumnsRenamed({"doc": "__doc", "places": "__places"})
@@ -124,7 +123,7 @@ def deduplicated(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 
     def left_over(of: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(of) - 1), "__places")
-        return let(F.transform(kept, lambda i: F.get(of, i)), _joined)
+        return F.array_join(F.transform(kept, lambda i: F.get(of, i)), "\n")
 
     return (
         docs.withColumn("__doc", document_key())
@@ -136,8 +135,3 @@ def deduplicated(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         })
         .drop("__doc", "__places")
     )
-
-
-def _joined(lines: Column) -> Column:
-    long = F.exists(lines, lambda line: F.length(F.trim(line)) >= MIN_CHARS)
-    return F.when(long, F.array_join(lines, "\n")).otherwise("")

@@ -1,5 +1,6 @@
 import random
 
+import corpus_pipeline
 from exeledger.llm import line_dedup
 
 
@@ -55,6 +56,13 @@ def test_texts_keep_their_other_lines(make_docs, odd_texts):
     rows = {r["doc_id"]: r for r in line_dedup.deduplicated(docs).collect()}
     assert rows[0]["text"] == texts[0]
     assert rows[1]["text"] == "the last one of these lines is new"
-    assert rows[2]["text"] == "" and rows[2]["__removed"] == 1
+    assert rows[2]["text"] == "ok" and rows[2]["__removed"] == 1
     assert [rows[i + 3]["text"] for i in range(len(odd_texts))] == odd_texts
     assert line_dedup.deduplicated(make_docs([])).count() == 0
+
+
+def test_documents_with_a_word_left_stay(spark, make_docs):
+    shared = "this made-up line stands in every one of the documents"
+    docs = make_docs([shared, f"{shared}\nif x:\n  y()", f"{shared}\n \n", "", None])
+    left = corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()
+    assert {r["doc_id"]: r["text"] for r in left} == {0: shared, 1: "if x:\n  y()", 3: "", 4: None}
