@@ -1,10 +1,14 @@
 """Remove lines that repeat, exactly or nearly, within or across documents.
 
-Lines are compared after trimming and lower-casing. Two lines at most `edits` edits apart share one
-of `edits` + 1 segments at nearly the same place, so each line is filed under hashes of its
-segments, by length, and of the substrings that could be a segment of a line as long or shorter.
-Lines that meet are verified by an edit distance limited to the band of `edits`. The first line of
-each group stays. Only DataFrame functions are used.
+Lines are compared after trimming and lower-casing. They nearly repeat if they are at most `edits`
+edits of characters apart, or if at most a tenth of their words were changed, added or left out.
+
+Two lines at most `edits` edits apart share one of `edits` + 1 segments at nearly the same place, so
+each line is filed under hashes of its segments, by length, and of the substrings that could be a
+segment of a line as long or shorter. The same holds for words, each coded as one character. Many
+edits would need too many segments, but lines of many words share a run of them wherever it stands,
+so they are filed under hashes of short runs. Lines that meet are verified by an edit distance limited
+to the band of allowed edits. The first line of each group stays. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 
 from exeledger.llm.linking import connected, possibly_in
 from exeledger.llm.near_duplicates import document_key
-from exeledger.llm.words import let
+from exeledger.llm.words import let, list_words
 from exeledger.session import saved
 
 EDITS = 1
@@ -22,6 +26,11 @@ EDITS = 1
 MIN_CHARS = 30
 #: An edit changes a word, cuts one in two or joins two.
 BITS_PER_EDIT = 3
+#: One edit of words is allowed for so many of them.
+WORDS_PER_EDIT = 10
+#: From so many edits of words on, lines are filed under runs: at least 8 words in a row are equal then.
+MANY_EDITS = 4
+COMMON_RUN = 8
 
 
 def segment_hashes(line: Column, edits: int) -> Column:
@@ -41,18 +50,57 @@ def segment_hashes(line: Column, edits: int) -> Column:
     return F.array_distinct(F.array(*hashes))
 
 
+def coded_words(line: Column) -> Column:
+    """The words as four bytes each, a character in UTF-32 that is chosen by hash; one in a million pairs share it."""
+
+    def character(word: Column) -> Column:
+        return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 20)) + (1 << 16)), 8, "0")
+
+    return F.unhex(F.array_join(F.transform(list_words(line), character), ""))
+
+
+def word_edits(words: Column) -> Column:
+    """How many words may differ between a line of coded `words` and one as long or longer."""
+    return F.floor(F.length(words) / (4 * WORDS_PER_EDIT)).cast("int")
+
+
+def word_hashes(words: Column) -> Column:
+    """Hashes under which a line of coded `words` meets every line that differs in few enough of them."""
+    size, none = F.length(words) / 4, F.array().cast("array<long>")
+
+    def by_segment(edits: int) -> Column:
+        # The longer line of a pair may have as many words more as there are edits.
+        fits = size.between(WORDS_PER_EDIT * edits, WORDS_PER_EDIT * (edits + 1) - 1 + edits)
+        return F.when(fits, let(F.decode(words, "UTF-32"), lambda text: segment_hashes(text, edits))).otherwise(none)
+
+    by_run = F.when(size >= WORDS_PER_EDIT * MANY_EDITS, let(_runs(words), _least_of_neighbours)).otherwise(none)
+    return F.array_distinct(F.concat(*map(by_segment, range(1, MANY_EDITS)), by_run))
+
+
+def _runs(words: Column) -> Column:
+    """Hashes of all runs one word shorter than `COMMON_RUN`."""
+    starts = F.sequence(F.lit(0), (F.length(words) / 4).cast("int") - COMMON_RUN + 1)
+    return F.transform(starts, lambda i: F.xxhash64(F.substring(words, 4 * i + 1, F.lit(4 * COMMON_RUN - 4))))
+
+
+def _least_of_neighbours(runs: Column) -> Column:
+    """The lesser of each two neighbours: fewer hashes, of which equal runs of `COMMON_RUN` words still share one."""
+    return F.array_distinct(F.transform(F.slice(runs, 2, F.size(runs) - 1), lambda run, i: F.least(run, F.get(runs, i))))
+
+
 def word_bits(line: Column) -> Column:
     """Which words occur an odd number of times, as bits by their hash; an edit flips `BITS_PER_EDIT` at most."""
 
     def flipped(bits: Column, word: Column) -> Column:
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(word), F.lit(64))))
 
-    return F.aggregate(F.split(line, " "), F.lit(0).cast("long"), flipped)
+    return F.aggregate(list_words(line), F.lit(0).cast("long"), flipped)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that takes part: its document's key, place and normal form with its hash."""
-    lines = docs.select(document_key().alias("doc"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    texts = docs.select(document_key().alias("doc"), F.split("text", "\n").alias("lines"))
+    lines = texts.select("doc", F.posexplode("lines").alias("place", "line"))
     return (
         lines.withColumn("line", F.lower(F.trim("line")))
         .where(F.length("line") >= MIN_CHARS)
@@ -63,30 +111,34 @@ def _lines(docs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """The places of lines to remove: doc and places, an array.
 
-    Of each group of lines connected by at most `edits` edits, all but the first are listed, in
-    the order of document ids and places; documents without an id come last. Lines are told
-    apart by a 64-bit hash.
+    Of each group of lines connected by near repeats, all but the first are listed, in the order of
+    document ids and places; documents without an id come last. Lines are told apart by a 64-bit hash.
     """
-    line = F.col("line")
-    lines = saved(
-        _lines(docs).withColumns({"segments": segment_hashes(line, edits), "bits": word_bits(line)}).drop("line"), "lines"
-    )
     distinct = saved(
-        lines.groupBy("id").agg(
-            F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"), F.first("segments").alias("segments"), F.first("bits").alias("bits")
-        ),
+        _lines(docs)
+        .groupBy("id")
+        .agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"), F.min("line").alias("line"))
+        .withColumn("words", coded_words(F.col("line"))),
         "distinct",
     )
+    line, words = F.col("line"), F.col("words")
+    buckets = distinct.select(
+        F.concat(segment_hashes(line, edits), word_hashes(words)).alias("buckets"),
+        "id",
+        word_bits(line).alias("bits"),
+        # A changed word flips two bits.
+        F.greatest(F.lit(BITS_PER_EDIT * edits), 2 * word_edits(words)).alias("apart"),
+    )
     groups = connected(
-        distinct.select(F.explode("segments").alias("bucket"), "id", "bits"),
-        lambda pairs: _similar(pairs, docs, edits),
-        BITS_PER_EDIT * edits,
+        buckets.select(F.explode(F.array_distinct("buckets")).alias("bucket"), "id", "bits", "apart"),
+        lambda pairs: _similar(pairs, distinct, edits),
     )
-    named = distinct.drop("segments", "bits").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    named = distinct.drop("line", "words").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
     firsts = named.groupBy("group").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).where("n > 1").drop("n")
     repeated = named.select("id", "group").join(firsts, "group").select("id", "keep")
     return (
-        lines.select("id", "doc", "place")
+        _lines(docs)
+        .select("id", "doc", "place")
         .join(repeated, "id")
         .where(F.struct("doc", "place") != F.col("keep"))
         .groupBy("doc")
@@ -94,20 +146,17 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     )
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
+def _similar(pairs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     pairs = saved(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = saved(
-        possibly_in(_lines(docs).select("id", "line"), "id", wanted)
-        .join(wanted, "id")
-        .groupBy("id")
-        .agg(F.min("line").alias("line")),
-        "texts",
-    )
+    texts = saved(possibly_in(distinct.select("id", "line", "words"), "id", wanted).join(wanted, "id"), "texts")
+    a, b = (texts.select(F.col("id").alias(i), *(F.col(c).alias(f"{c}_{i}") for c in ("line", "words"))) for i in "ab")
+    allowed = F.least(word_edits(F.col("words_a")), word_edits(F.col("words_b")))
+    by_word = F.call_function("levenshtein", F.decode("words_a", "UTF-32"), F.decode("words_b", "UTF-32"), allowed)
     return (
-        pairs.join(texts.withColumnsRenamed({"id": "a", "line": "line_a"}), "a")
-        .join(texts.withColumnsRenamed({"id": "b", "line": "line_b"}), "b")
-        .where(F.levenshtein("line_a", "line_b", edits) >= 0)
+        pairs.join(a, "a")
+        .join(b, "b")
+        .where((F.levenshtein("line_a", "line_b", edits) >= 0) | (allowed > 0) & (by_word >= 0))
         .select("a", "b")
     )
 

@@ -20,23 +20,24 @@ FILTER_BITS = 1 << 22
 LEADERS = 2
 
 
-def connected(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], bits_apart: int = 64) -> DataFrame:
+def connected(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Groups of items connected by similarity: id and component, the group's smallest id.
 
-    `buckets` holds bucket, id and bits, a 64-bit sketch of the item, each once. Items whose sketches
-    differ in more than `bits_apart` bits can't be similar and aren't paired. `similar` takes pairs
-    (a, b) and returns those that are links. Items in no link, and the smallest of each group, have
+    `buckets` holds bucket, id, bits, a 64-bit sketch of the item, and apart, each once. Items whose
+    sketches differ in more bits than apart of either can't be similar and aren't paired. `similar`
+    takes pairs (a, b) and returns those that are links. Items in no link, and the smallest of each group, have
     no row.
     """
 
     def near(a: str, b: str) -> Column:
-        return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= bits_apart
+        apart = F.least(*(F.col(i.replace("bits", "apart")) for i in (a, b)))
+        return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= apart
 
     bucket = Window.partitionBy("bucket")
     crowded = saved(
         buckets.withColumns({"least": F.min("id").over(bucket), "most": F.max("id").over(bucket)})
         .where("least < most")
-        .select("bucket", "id", "bits"),
+        .select("bucket", "id", "bits", "apart"),
         "buckets",
     )
     groups, links = crowded.select("id", F.col("id").alias("component")).limit(0), None
@@ -46,13 +47,13 @@ def connected(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], bit
             "least < most"
         )
         if turn < LEADERS:
-            item = F.struct(F.xxhash64(F.lit(turn), "id"), F.col("id").alias("id"), F.col("group").alias("group"), "bits")
+            item = F.struct(F.xxhash64(F.lit(turn), "id"), F.col("id").alias("id"), F.col("group").alias("group"), "bits", "apart")
             met = mixed.withColumn("leader", F.min(item).over(bucket)).where("group != leader.group")
             met = met.where(near("bits", "leader.bits"))
             pairs = met.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
         else:
             left, right = (
-                mixed.select("bucket", F.col("id").alias(i), F.col("group").alias(f"group_{i}"), F.col("bits").alias(f"bits_{i}"))
+                mixed.select("bucket", F.col("id").alias(i), *(F.col(c).alias(f"{c}_{i}") for c in ("group", "bits", "apart")))
                 for i in ("a", "b")
             )
             pairs = left.join(right, "bucket").where(F.expr("group_a != group_b and a < b") & near("bits_a", "bits_b"))

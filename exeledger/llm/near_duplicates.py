@@ -101,7 +101,9 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
         F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
         lambda i: F.xxhash64(i, F.slice("registers", i * BAND + 1, BAND)),
     )
-    buckets = sets.select(F.explode(bands).alias("bucket"), "id", F.lit(0).cast("long").alias("bits"))
+    buckets = sets.select(
+        F.explode(bands).alias("bucket"), "id", F.lit(0).cast("long").alias("bits"), F.lit(64).alias("apart")
+    )
     groups = connected(buckets, lambda pairs: _similar(pairs, sets, docs, width, percent))
     firsts = sets.join(groups, "id", "left").select(
         "set_one", "set_two", F.coalesce("component", "id").alias("first")

@@ -26,7 +26,10 @@ def plain(texts, edits):
 
     for i, (_, _, a) in enumerate(lines):
         for j, (_, _, b) in enumerate(lines[:i]):
-            if abs(len(a) - len(b)) <= edits and root(i) != root(j) and distance(a, b) <= edits:
+            v, w = a.split(), b.split()
+            by_word = min(len(v), len(w)) // line_dedup.WORDS_PER_EDIT
+            near = abs(len(a) - len(b)) <= edits and distance(a, b) <= edits
+            if root(i) != root(j) and (near or by_word and abs(len(v) - len(w)) <= by_word and distance(v, w) <= by_word):
                 x, y = sorted((root(i), root(j)))
                 group[y] = x
     return {(d, p) for i, (d, p, _) in enumerate(lines) if root(i) != i}
@@ -49,6 +52,22 @@ def test_groups_equal_all_pairs(make_docs):
         assert {(r["doc"]["doc_id"], p) for r in found for p in r["places"]} == plain(texts, edits)
 
 
+def test_long_lines_may_differ_in_a_tenth_of_their_words(make_docs):
+    rng = random.Random(7)
+    texts = []
+    for size in (9, 10, 19, 20, 29, 30, 39, 40, 41, 55, 120):
+        line = [f"word{rng.randrange(500)}" for _ in range(size)]
+        for extra in (0, 0, 1):
+            other = list(line)
+            for at in rng.sample(range(size), size // 10 + extra):
+                other[at : at + rng.choice((0, 1, 1))] = rng.choice(([], ["2031"], ["new"]))
+            texts.append(" ".join(other))
+        texts.append(" ".join(line))
+    found = line_dedup.repeated_lines(make_docs(texts)).collect()
+    want = plain(texts, 1)
+    assert len(want) > 15 and {(r["doc"]["doc_id"], p) for r in found for p in r["places"]} == want
+
+
 def test_texts_keep_their_other_lines(make_docs, odd_texts):
     notice = "All rights to this made-up line are reserved"
     texts = [f"First\n{notice}\n\nmore of this text that stands here alone", f"  {notice.upper()}! \nthe last one of these lines is new", f"{notice}\nok"]
