@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exeledger.llm.linking import connected, possibly_in
-from exeledger.llm.near_duplicates import document_key
+from exeledger.llm.near_duplicates import document_key, without_repeated_rows
 from exeledger.llm.words import let, list_words
 from exeledger.session import saved
 
@@ -164,8 +164,8 @@ def _similar(pairs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
 def deduplicated(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """`docs` with repeated lines taken out of `text`, and __lines and __removed, their numbers.
 
-    All other lines stay as they are. Null texts stay null. Repeated rows are one document. Columns
-    that begin with two underscores are reserved.
+    All other lines stay as they are. Null texts stay null. Of repeated rows, which are one document,
+    one stays. Columns that begin with two underscores are reserved.
     """
     repeated = repeated_lines(docs, edits).withColumnsRenamed({"doc": "__doc", "places": "__places"})
     lines = F.split("text", "\n")
@@ -175,7 +175,7 @@ def deduplicated(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         return F.array_join(F.transform(kept, lambda i: F.get(of, i)), "\n")
 
     return (
-        docs.withColumn("__doc", document_key())
+        without_repeated_rows(docs)
         .join(repeated, "__doc", "left")
         .withColumns({
             "text": F.when(F.col("__places").isNull(), F.col("text")).otherwise(let(lines, left_over)),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exeledger.llm.linking import connected, possibly_in
-from exeledger.llm.words import mix, shingle_hashes, word_hashes
+from exeledger.llm.words import WORD, mix, shingle_hashes, word_hashes
 from exeledger.session import saved
 
 REGISTERS = 256
@@ -176,7 +176,18 @@ def _set_of(width: int):
     return shingles
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """`docs` with one row of each document, and its key as `__doc`.
+
+    Copies of a text without an id are one document. Rows with neither an id nor a word have nothing
+    in common and all stay.
+    """
+    keyed = docs.withColumn("__doc", document_key())
+    blank = F.col("doc_id").isNull() & ~F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    return keyed.where(~blank).dropDuplicates(["__doc"]).unionByName(keyed.where(blank))
+
+
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """`docs` with the first document of each group alone; column `__doc` is reserved."""
+    """`docs` with one row of the first document of each group alone; column `__doc` is reserved."""
     dropped = grouped(docs, width, percent).where("doc != first").select(F.col("doc").alias("__doc")).distinct()
-    return docs.withColumn("__doc", document_key()).join(dropped, "__doc", "left_anti").select(*docs.columns)
+    return without_repeated_rows(docs).join(dropped, "__doc", "left_anti").select(*docs.columns)

@@ -1,7 +1,7 @@
 import random
 from collections import defaultdict
 
-from exeledger.llm import near_duplicates
+from exeledger.llm import line_dedup, near_duplicates
 
 WIDTH = 4
 
@@ -66,3 +66,11 @@ def test_one_document_of_each_group_stays(make_docs, odd_texts):
     assert kept.columns == docs.columns
     assert kept.count() == len(odd_texts) + 1
     assert near_duplicates.without_near_duplicates(make_docs([])).count() == 0
+
+
+def test_one_of_repeated_rows_stays(make_docs):
+    copy, again = "p q r s t u v w x y z", "a text that was delivered again under its id"
+    docs = make_docs([copy, copy, copy, again, again, None, None, None, None, " "], ids=[None, None, None, 4, 4, 5, 5, None, None, None])
+    for kept in (near_duplicates.without_near_duplicates(docs), line_dedup.deduplicated(docs)):
+        rows = sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect())
+        assert rows == [(0, ""), (0, ""), (0, " "), (0, copy), (4, again), (5, "")]
