@@ -1,14 +1,15 @@
 """The main text of web pages, by two passes of rules over their blocks.
 
 A page is cut into blocks at block-level tags. First, containers that name their role (menus,
-footers, adverts, articles) decide their blocks, and of the rest those with enough text tell by
-their share of links and of function words. Then blocks too short or unclear to tell take the
+footers, adverts, articles) decide their blocks, unless they wrap most of the page, and of the rest
+those with enough text tell by their share of links and of function words. Then blocks too short or unclear to tell take the
 label of the nearest decided neighbour.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -62,15 +63,31 @@ class Block(NamedTuple):
     role: bool | None  # part of an article, of what surrounds it, or unknown
 
 
+class Container:
+    """An element that holds blocks, and how much text stands in it, in all and in articles."""
+
+    def __init__(self, name: str, attributes: str, outer: Container | None):
+        self.name, self.outer = name, outer
+        named = any(BOILERPLATE_NAMES.search(value) for value in _NAMES.findall(attributes))
+        self.around = named or name in BOILERPLATE_TAGS
+        self.article = name in ARTICLE_TAGS and not named
+        self.in_article = self.article or outer is not None and outer.in_article
+        self.chars = self.article_chars = 0
+        self.role: bool | None = None
+
+
 def blocks(html: str) -> Iterator[Block]:
     """Blocks with text in page order, white space within them as single spaces."""
-    open_tags: list[tuple[str, bool | None]] = []
+    containers: list[Container] = []
+    found: list[tuple[str, int, Container | None]] = []
+    inner: Container | None = None
+    open_names: Counter[str] = Counter()
     parts: list[str] = []
     linked = link_depth = at = 0
 
-    def block() -> Iterator[Block]:
+    def end_block() -> None:
         if text := " ".join("".join(parts).split()):
-            yield Block(text, linked, open_tags[-1][1] if open_tags else None)
+            found.append((text, linked, inner))
 
     for tag in _MARKUP.finditer(html):
         if tag.start() > at:
@@ -82,26 +99,56 @@ def blocks(html: str) -> Iterator[Block]:
             link_depth = 0 if closing else 1
         if name not in BLOCKS:
             continue
-        yield from block()
+        end_block()
         parts, linked = [], 0
         if name == "body":
-            open_tags.clear()
+            inner = None
+            open_names.clear()
         elif name in CONTAINERS and not closing:
-            open_tags.append((name, _role(name, attributes, open_tags[-1][1] if open_tags else None)))
-        elif closing and any(name == n for n, _ in open_tags):
-            while open_tags.pop()[0] != name:
-                pass
+            inner = Container(name, attributes, inner)
+            containers.append(inner)
+            open_names[name] += 1
+        elif closing and open_names[name]:
+            ended = ""
+            while ended != name:
+                ended, inner = inner.name, inner.outer
+                open_names[ended] -= 1
     parts.append(unescape(html[at:]))
-    yield from block()
+    end_block()
+    _give_roles(containers, found)
+    for text, linked, container in found:
+        yield Block(text, linked, container.role if container else None)
 
 
-def _role(name: str, attributes: str, outer: bool | None) -> bool | None:
-    """A part around the article stays one all the way down; a header inside an article belongs to it."""
-    if outer is False or name in BOILERPLATE_TAGS or name == "header" and not outer:
-        return False
-    if any(BOILERPLATE_NAMES.search(value) for value in _NAMES.findall(attributes)):
-        return False
-    return True if name in ARTICLE_TAGS else outer
+def _give_roles(containers: list[Container], found: list[tuple[str, int, Container | None]]) -> None:
+    """Decide which containers, listed from the outside in, are an article or stand around one.
+
+    A part around the article stays one all the way down; a header inside an article belongs to it.
+    What holds most of the page's text, and of its articles' text, only wraps the page and has no role
+    of its own. An article inside a part around it counts if the page has no other.
+    """
+    for text, _, container in found:
+        if container:
+            container.chars += len(text)
+            container.article_chars += len(text) * container.in_article
+    articles = sum(c.article_chars for c in containers)
+    for c in reversed(containers):
+        if c.outer:
+            c.outer.chars += c.chars
+            c.outer.article_chars += c.article_chars
+    total = sum(len(text) for text, _, _ in found)
+    for inside in (False, True):
+        for c in containers:
+            outer = c.outer.role if c.outer else None
+            wrapper = 2 * c.chars > total and 2 * c.article_chars >= articles
+            if (c.around or c.name == "header" and not outer) and not wrapper:
+                c.role = False
+            elif outer is False and not (inside and c.article):
+                c.role = False
+            else:
+                c.role = True if c.article else outer
+        if any(c.role and c.chars for c in containers):
+            return
 
 
 def judged(block: Block) -> bool | None:

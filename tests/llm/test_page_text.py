@@ -22,6 +22,19 @@ def test_text_rules_decide_without_roles():
     assert main_text(page) == f"Title {PROSE} End."
 
 
+def test_wrappers_of_the_page_do_not_hide_it():
+    menu, foot = "<nav><ul><li>Home</ul></nav>", "<footer>Imprint</footer>"
+    for start, end in (("<form action=x>", "</form>"), ("<div class='sidebar-layout'>", "</div>"), ("<form><div id=search>", "</div></form>")):
+        assert main_text(f"<body>{start}{menu}<h1>Title</h1><p>{PROSE}</p>{foot}{end}") == f"Title {PROSE}"
+        assert main_text(f"{start}{menu}<article><p>Short.</p></article>{foot}{end}") == "Short."
+    # A short article in a container that holds little of the page.
+    assert main_text(f"<div class=widget><main>Short.</main></div><div><a href=x>{PROSE}</a></div>") == "Short."
+    teaser = f"<aside><article>{PROSE}</article></aside>"
+    assert main_text(f"<article><p>{PROSE} Whole.</p></article>{teaser}") == f"{PROSE} Whole."
+    comments = f"<div id=comments>{f'<p>{PROSE}</p>' * 5}</div>"
+    assert main_text(f"<main><p>{PROSE} Whole.</p></main>{comments}") == f"{PROSE} Whole."
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p> </p>") == ""
     assert main_text("a < b &lt; c") == "a < b < c"
