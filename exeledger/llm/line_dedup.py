@@ -9,6 +9,8 @@ segment of a line as long or shorter. The same holds for words, each coded as on
 edits would need too many segments, but lines of many words share a run of them wherever it stands,
 so they are filed under hashes of short runs. Lines that meet are verified by an edit distance limited
 to the band of allowed edits. The first line of each group stays. Only DataFrame functions are used.
+
+Short lines are compared as a whole, and only those found in many documents count as repeats.
 """
 
 from __future__ import annotations
@@ -22,8 +24,16 @@ from exeledger.llm.words import let, list_words
 from exeledger.session import saved
 
 EDITS = 1
-#: Shorter lines say little and repeat by chance.
+#: Shorter lines say little and repeat by chance, so nearly equal ones aren't looked for.
 MIN_CHARS = 30
+#: A shorter line is a repeat if it has so many words and stands in so many documents, and in such a
+#: share of all. This spares headings, brackets, refrains and phrases that authors choose on their own;
+#: as a share, it does so in a collection of any size.
+SHORT_MIN_WORDS = 3
+SHORT_MIN_DOCUMENTS = 5
+SHORT_MIN_SHARE = 0.001
+#: Letters in a row; in scripts without spaces, each letter.
+LETTERS = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|\p{L}+"
 #: An edit changes a word, cuts one in two or joins two.
 BITS_PER_EDIT = 3
 #: One edit of words is allowed for so many of them.
@@ -103,19 +113,36 @@ def _lines(docs: DataFrame) -> DataFrame:
     lines = texts.select("doc", F.posexplode("lines").alias("place", "line"))
     return (
         lines.withColumn("line", F.lower(F.trim("line")))
-        .where(F.length("line") >= MIN_CHARS)
+        .where((F.length("line") >= MIN_CHARS) | (F.regexp_count("line", F.lit(LETTERS)) >= SHORT_MIN_WORDS))
         .withColumn("id", F.xxhash64("line"))
     )
 
 
+def _widespread_short_lines(docs: DataFrame) -> DataFrame:
+    """Short lines that count as repeats: id and keep, the place of the first."""
+    least = max(SHORT_MIN_DOCUMENTS, SHORT_MIN_SHARE * docs.count())
+    return (
+        _lines(docs)
+        .where(F.length("line") < MIN_CHARS)
+        .groupBy("id", "doc")
+        .agg(F.min("place").alias("place"))
+        .groupBy("id")
+        .agg(F.min(F.struct("doc", "place")).alias("keep"), F.count("*").alias("documents"))
+        .where(F.col("documents") >= least)
+        .drop("documents")
+    )
+
+
 def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """The places of lines to remove: doc and places, an array.
 
-    Of each group of lines connected by near repeats, all but the first are listed, in the order of
-    document ids and places; documents without an id come last. Lines are told apart by a 64-bit hash.
+    Of each group of lines connected by near repeats, and of each widespread short line, all but the
+    first are listed, in the order of document ids and places; documents without an id come last.
+    Lines are told apart by a 64-bit hash.
     """
     distinct = saved(
         _lines(docs)
+        .where(F.length("line") >= MIN_CHARS)
         .groupBy("id")
         .agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"), F.min("line").alias("line"))
         .withColumn("words", coded_words(F.col("line"))),
@@ -136,6 +163,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     named = distinct.drop("line", "words").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
     firsts = named.groupBy("group").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).where("n > 1").drop("n")
     repeated = named.select("id", "group").join(firsts, "group").select("id", "keep")
+    repeated = repeated.unionByName(_widespread_short_lines(docs))
     return (
         _lines(docs)
         .select("id", "doc", "place")
