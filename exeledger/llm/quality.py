@@ -72,6 +72,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def with_one_text(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """`sample` (doc_id and other columns) with a text of each document, where there is one.
+
+    If rows with different texts share an id, the text of least hash stands for it, so no id can
+    make the result larger than `sample`.
+    """
+    others = [c for c in sample.columns if c != "doc_id"]
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("doc_id", *others)
+    return texts.agg(F.min(F.struct(F.xxhash64("text"), "text")).alias("least")).select("doc_id", "least.text", *others)
+
+
 def trained(docs: DataFrame, ratings: DataFrame, rows: int = TRAINING_ROWS) -> GradeModel:
     """Train on the whole texts of at most `rows` rated documents (doc_id, grade from 0 up).
 
@@ -92,8 +103,7 @@ def trained(docs: DataFrame, ratings: DataFrame, rows: int = TRAINING_ROWS) -> G
             yield pd.DataFrame({"grade": batch["grade"], "buckets": buckets})
 
     found = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
+        with_one_text(docs, sample)
         .select("text", F.col("grade").cast("int").alias("grade"))
         .mapInPandas(features, "grade int, buckets binary")
         .collect()

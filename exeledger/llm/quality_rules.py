@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exeledger.llm.quality import with_one_text
 from exeledger.llm.words import let, list_words
 
 WINDOW = 8
@@ -136,10 +137,9 @@ def learned(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> li
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(rows)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "quality")
-    stats = with_statistics(texts.withColumn("doc_id", F.struct("doc_id", "quality")))
+    stats = with_statistics(with_one_text(docs, sample).withColumn("doc_id", F.struct("doc_id", "quality")))
     found = stats.select(F.col("doc_id.quality").alias("quality"), *[c.alias(n) for n, c in features().items()])
-    rows_found = found.orderBy(*found.columns).limit(2 * rows).collect()
+    rows_found = found.orderBy(*found.columns).collect()
     if not rows_found:
         return []
     table = np.array([[float(x) for x in row] for row in rows_found])

@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 
-from exeledger.llm import quality_rules
+from exeledger.llm import quality, quality_rules
 
 COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -45,3 +45,13 @@ def test_verdicts_agree_with_labels(spark, sf001):
     assert sum(r["kept"] for r in sound) >= 0.99 * len(sound)
     assert sum(not r["kept"] for r in poor) >= 0.8 * len(poor)
     assert quality_rules.learned(docs, labels.limit(0)) == []
+
+
+def test_a_repeated_id_counts_once(spark, make_docs, monkeypatch):
+    docs = make_docs([f"text {i}" for i in range(300)] + ["good", "poor " * 30], ids=[1] * 300 + [2, 3])
+    seen = []
+    monkeypatch.setattr(quality_rules, "covering_rules", lambda values, rejected: seen.append(sorted(rejected)) or [])
+    monkeypatch.setattr(quality, "fitted", lambda texts, grades: seen.append(sorted(grades)))
+    quality_rules.learned(docs, spark.createDataFrame([(1, 1), (2, 1), (3, 0)], "doc_id long, quality int"), rows=3)
+    quality.trained(docs, spark.createDataFrame([(1, 2), (2, 2), (3, 0)], "doc_id long, grade int"), rows=3)
+    assert seen == [[False, False, True], [0, 2, 2]]
