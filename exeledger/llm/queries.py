@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 
 from exeledger.llm import (
     bpe,
+    clustering,
     language,
     licenses,
     line_dedup,
     mixing,
     near_duplicates,
+    neighbours,
     page_text,
     quality,
     quality_rules,
+    token_alignment,
     vector_search,
 )
 from exeledger.session import saved
 from exeledger.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,7 +58,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenizer() -> str:
     """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+    return _tokenizer_file(TOKENIZER_FILE).decode()
+
+
+def _tokenizer_file(name: str) -> bytes:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -109,3 +117,28 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     model = quality.trained(docs, quality.ratings_of(_table(spark, data_dir, "labels")))
     return docs.select("doc_id", quality.judged(F.col("text"), model).alias("found")).select("doc_id", "found.*")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector of 64 components in one of 40 clusters, found in 5 rounds."""
+    vectors = clustering.whole_numbers(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", width=64)
+    return clustering.clustered(vectors, k=40, rounds=5, seed=2).select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        clustering.digest(F.col("centroid")).alias("centroid_sha256"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every 20th vector."""
+    vectors = neighbours.usable(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return neighbours.nearest(vectors.where("id % 20 = 0"), vectors, 20)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    byte_bpe, pieces = map(_tokenizer_file, ALIGNED_FILES)
+    return token_alignment.alignment(_table(spark, data_dir, "documents"), byte_bpe.decode(), pieces)
