@@ -33,6 +33,8 @@ from exeledger.session import saved
 SPACE = "▁"
 #: Windows that a task remembers.
 REMEMBERED = 400_000
+#: Links from which on a group counts as long.
+LONG_GROUP = 1000
 #: Pairs that are looked up rather than joined.
 FREQUENT = 1 << 18
 #: Characters encoded at once, and the longest run without a space that the fast encoder is given.
@@ -63,40 +65,48 @@ class Aligner:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.n_b = self.pieces.get_piece_size()
         names = [self.pieces.id_to_piece(i) for i in range(self.n_b)]
-        self.bytes_a = [own.get(i, b"") for i in range(max(own) + 1)]
+        self.n_a = self.exact.get_vocab_size()
+        bytes_a = [own.get(i, b"") for i in range(self.n_a)]
         self.bytes_b = [
             bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace(SPACE, " ").encode()
             for i, name in enumerate(names)
         ]
-        self.lengths_a, self.lengths_b = (np.array([len(t) for t in b]) for b in (self.bytes_a, self.bytes_b))
-        self.spaced_a, self.spaced_b = (np.array([t[:1] == b" " for t in b]) for b in (self.bytes_a, self.bytes_b))
-        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes, bytes]] = {}
+        self.size_a, self.size_b = ([len(t) for t in b] for b in (bytes_a, self.bytes_b))
+        self.lengths_a, self.lengths_b = np.array(self.size_a), np.array(self.size_b)
+        self.spaced_a, self.spaced_b = (np.array([t[:1] == b" " for t in b]) for b in (bytes_a, self.bytes_b))
+        self.windows: dict[bytes, tuple] = {}
 
     def encode_a(self, text: str) -> np.ndarray:
         """Ids of A. Both encoders give the same; the fast one is left out where their letter classes may differ."""
         if _PLAIN.fullmatch(text):
-            return np.array(self.fast.encode_ordinary(text), np.uint32)
+            return self.fast.encode_to_numpy(text, disallowed_special=())
         return np.array(self.exact.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def align(self, text: str | None, b: list[int]) -> tuple:
         """The columns of `ALIGNED` after doc_id, given the text and its ids of B."""
         nothing = 0, 0, 0, 0, "", b"", b""
-        if not text:
+        whole = (" " + text).encode("utf-8", "surrogatepass") if text else b""
+        # Tokens of single bytes restore any text, so only B's have to be compared with it.
+        if not text or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
             return nothing
-        a, b, whole = self.encode_a(" " + text), np.array(b, np.uint32), (" " + text).encode("utf-8", "surrogatepass")
-        for ids, table in ((a, self.bytes_a), (b, self.bytes_b)):
-            if b"".join(map(table.__getitem__, ids.tolist())) != whole:
-                return nothing
+        a, b = self.encode_a(" " + text), np.array(b, np.uint32)
         if len(self.windows) > REMEMBERED:
             self.windows.clear()
-        texts, pairs, times = zip(*self._windows(a, b, len(whole)))
-        groups = ";".join(texts)
-        pairs, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
-        times = np.bincount(place, np.frombuffer(b"".join(times), np.int64), len(pairs)).astype(np.int64)
+        windows = self._windows(a, b, len(whole))
+        groups = ";".join([w[0] for w in windows])
+        linked = np.frombuffer(b"".join([w[1] for w in windows]), np.int64)
+        long = [w[2] for w in windows if w[2] is not None]
+        if long:
+            linked = np.concatenate([linked, *(pairs for pairs, _ in long)])
+            times = np.concatenate([np.ones(len(linked) - sum(len(t) for _, t in long), np.int64), *(t for _, t in long)])
+            pairs, place = np.unique(linked, return_inverse=True)
+            times = np.bincount(place, times, len(pairs)).astype(np.int64)
+        else:
+            pairs, times = np.unique(linked, return_counts=True)
         digest = hashlib.sha256(groups.encode()).hexdigest()
         return len(a), len(b), groups.count(";") + 1, int(times.sum()), digest, pairs.tobytes(), times.tobytes()
 
-    def _windows(self, a: np.ndarray, b: np.ndarray, size: int) -> list[tuple[str, bytes, bytes]]:
+    def _windows(self, a: np.ndarray, b: np.ndarray, size: int) -> list[tuple]:
         """The alignments of the windows between anchors (see `_learn`)."""
         # A token that begins with a space begins where the one before it ends.
         begins_a, begins_b = (
@@ -106,36 +116,50 @@ class Aligner:
         in_both = np.zeros(size, np.int8)
         in_both[begins_a[at_a]] += 1
         in_both[begins_b[at_b]] += 1
+        # The text begins with a space, and so do both first tokens.
         cuts_a, cuts_b = (
             [*(4 * at[in_both[begins[at]] == 2]).tolist(), 4 * len(ids)]
             for at, begins, ids in ((at_a, begins_a, a), (at_b, begins_b, b))
         )
-        ids_a, ids_b, known = a.tobytes(), b.tobytes(), self.windows.get
-        # The text begins with a space, and so do both first tokens.
-        keys = [(ids_a[i:j], ids_b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        # Ids of B are moved past those of A, so the two sequences of a window can be told apart.
+        ids_a, ids_b, known = a.tobytes(), (b + np.uint32(self.n_a)).tobytes(), self.windows.get
+        keys = [ids_a[i:j] + ids_b[k:m] for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
         return [known(key) or self._learn(key) for key in keys]
 
-    def _learn(self, key: tuple[bytes, bytes]) -> tuple[str, bytes, bytes]:
-        """Align one window and remember the text of its groups, its linked pairs and their numbers of links."""
-        ids_a, ids_b = (struct.unpack(f"<{len(ids) // 4}I", ids) for ids in key)
-        groups, pairs, times, b = [], [], [], iter(ids_b)
-        of_a, of_b, ahead = [], [], 0
-        for token in ids_a:
+    def _learn(self, key: bytes) -> tuple[str, bytes, tuple[np.ndarray, np.ndarray] | None]:
+        """Align one window and remember it: the text of its groups and its links, packed.
+
+        Links of long groups stand apart, as pairs with their numbers, as such groups may have far more
+        links than different pairs.
+        """
+        n_a, n_b, size_a, size_b = self.n_a, self.n_b, self.size_a, self.size_b
+        ids = struct.unpack(f"<{len(key) // 4}I", key)
+        groups, links, long, of_a, of_b, ahead = [], [], [], [], [], 0
+        second = iter([i - n_a for i in ids if i >= n_a])
+        for token in ids:
+            if token >= n_a:
+                break
             of_a.append(token)
-            ahead += len(self.bytes_a[token])
+            ahead += size_a[token]
             while ahead > 0:
-                of_b.append(next(b))
-                ahead -= len(self.bytes_b[of_b[-1]])
+                other = next(second)
+                of_b.append(other)
+                ahead -= size_b[other]
             if not ahead:
                 groups.append(f"{','.join(map(str, of_a))}|{','.join(map(str, of_b))}")
-                # Repeated ids count by their number, so a long group has no more pairs than different ids.
-                counts_b = Counter(of_b).items()
-                for one, n in Counter(of_a).items():
-                    pairs += [one * self.n_b + two for two, _ in counts_b]
-                    times += [n * m for _, m in counts_b]
+                if len(of_a) * len(of_b) <= LONG_GROUP:
+                    links += [one * n_b + two for one in of_a for two in of_b]
+                else:
+                    long.append((of_a, of_b))
                 of_a, of_b = [], []
-        packed = (struct.pack(f"<{len(numbers)}q", *numbers) for numbers in (pairs, times))
-        found = self.windows[key] = (";".join(groups), *packed)
+        counted = None
+        if long:
+            pairs = Counter()
+            for of_a, of_b in long:
+                for one, n in Counter(of_a).items():
+                    pairs.update({one * n_b + two: n * m for two, m in Counter(of_b).items()})
+            counted = np.array([*pairs], np.int64), np.array([*pairs.values()], np.int64)
+        found = self.windows[key] = ";".join(groups), struct.pack(f"<{len(links)}q", *links), counted
         return found
 
 
