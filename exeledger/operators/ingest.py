@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.paths import file_type, full_url, is_valid_path, malicious_label, strip_base
@@ -29,7 +29,6 @@ from ..schemas import (
     DEFAULT_BASE_URL,
     MACHINE_AMD64,
     MACHINE_I386,
-    METADATA_COLUMNS,
     STATUS_DOWNLOAD_ERROR,
     STATUS_DUPLICATE,
     STATUS_INVALID_PATH,
@@ -39,12 +38,18 @@ from ..schemas import (
     STATUS_STORED,
     STATUS_UNSUPPORTED_ARCH,
 )
-from ..session import cut_lineage, is_complete, write_once
-from .catalog import MAX_SIGNED_INT32, append_new, create_catalog, to_catalog_row
+from ..session import is_complete, saved, write_once
+from .catalog import MAX_SIGNED_INT32, append_new, create_catalog
 from .downloads import latest_with_facts
-from .fetch import DEFAULT_MAX_BYTES, DEFAULT_TIMEOUT_S, Fetcher, fetch_facts, http_get
+from .fetch import fetch_facts
 from .pe import architecture
 
+#: What is kept of an outcome; requests only where files were downloaded.
+OUTCOME_COLUMNS = (
+    "path", "url", "status", "http_status", "error", "tasks",
+    "size_of_image", "machine", "n_imports", "n_exports", "requests",
+)
+
 
 def task_path_counts(tasks: DataFrame) -> DataFrame:
     """One row per distinct task path (null is one value): path, tasks."""
@@ -116,25 +121,20 @@ def route_outcomes(
 
 
 def download_outcomes(
-    paths: DataFrame,
-    catalog: DataFrame,
-    fetcher: Fetcher = http_get,
-    timeout: float = DEFAULT_TIMEOUT_S,
-    max_bytes: int | None = DEFAULT_MAX_BYTES,
-    partitions: int | None = None,
-    base_url: str = DEFAULT_BASE_URL,
+    paths: DataFrame, catalog: DataFrame, base_url: str = DEFAULT_BASE_URL, **download
 ) -> DataFrame:
     """Like :func:`route_outcomes`, but download the files now instead of reading a log.
 
     Only valid paths that the catalog lacks are requested, each once; `paths` must be
-    distinct. Save the result: every action on it downloads again.
+    distinct. `download` holds options of :func:`exeledger.operators.fetch.fetch_facts`. Adds
+    requests, how often the site was asked for the file. Save the result: every action on it
+    downloads again.
     """
     known = _known_paths(catalog, base_url)
     wanted = paths.where(is_valid_path(F.col("path"))).join(known, "path", "left_anti")
     urls = wanted.select(full_url(F.col("path"), base_url).alias("url"))
-    facts = fetch_facts(urls, fetcher, timeout, max_bytes, partitions, base_url)
-    downloads = facts.withColumn("path", strip_base(F.col("url"), base_url))
-    return _routed(paths, known, downloads, base_url)
+    facts = fetch_facts(urls, base_url=base_url, **download)
+    return _routed(paths, known, facts.withColumn("path", strip_base(F.col("url"), base_url)), base_url)
 
 
 def _known_paths(catalog: DataFrame, base_url: str) -> DataFrame:
@@ -145,8 +145,9 @@ def _known_paths(catalog: DataFrame, base_url: str) -> DataFrame:
 def _routed(paths: DataFrame, known: DataFrame, downloads: DataFrame, base_url: str) -> DataFrame:
     """`paths` with their status, given the catalog's paths and the facts of each path's download."""
     path = F.col("path")
+    requests = [F.col("requests")] if "requests" in downloads.columns else []
     facts = downloads.select(
-        "path", "http_status", "error", "valid", "machine", "size_of_image", "n_imports", "n_exports"
+        "path", "http_status", "error", "valid", "machine", "size_of_image", "n_imports", "n_exports", *requests
     )
     joined = paths.join(known, "path", "left").join(facts, "path", "left")
     status = (
@@ -160,6 +161,8 @@ def _routed(paths: DataFrame, known: DataFrame, downloads: DataFrame, base_url:
         .otherwise(F.lit(STATUS_STORED))
     )
     looked = ~F.col("status").isin(STATUS_INVALID_PATH, STATUS_DUPLICATE)
+    if requests:
+        joined = joined.withColumn("requests", F.coalesce("requests", F.lit(0)))
     return (
         joined.withColumn("url", full_url(path, base_url))
         .withColumn("status", status)
@@ -169,19 +172,37 @@ def _routed(paths: DataFrame, known: DataFrame, downloads: DataFrame, base_url:
     )
 
 
+def catalog_values() -> dict[str, Column]:
+    """What the catalog stores of an outcome's file, besides its URL."""
+    path = F.col("path")
+    return {
+        "size": F.col("size_of_image").cast("int"),
+        "type": file_type(path),
+        "architecture": architecture(F.col("machine")),
+        "number_of_imports": F.col("n_imports").cast("int"),
+        "number_of_exports": F.col("n_exports").cast("int"),
+        "malicious_type": malicious_label(path),
+    }
+
+
 def stored_rows(outcomes: DataFrame) -> DataFrame:
     """Catalog rows (metadata columns, catalog types) of outcomes with status stored."""
-    path = F.col("path")
-    rows = outcomes.where(F.col("status") == STATUS_STORED).select(
-        F.col("url").alias("path"),
-        F.col("size_of_image").alias("size"),
-        file_type(path).alias("type"),
-        architecture(F.col("machine")).alias("architecture"),
-        F.col("n_imports").alias("number_of_imports"),
-        F.col("n_exports").alias("number_of_exports"),
-        malicious_label(path).alias("malicious_type"),
-    )
-    return to_catalog_row(rows).select(*METADATA_COLUMNS)
+    values = [value.alias(name) for name, value in catalog_values().items()]
+    return outcomes.where(F.col("status") == STATUS_STORED).select(F.col("url").alias("path"), *values)
+
+
+def credited(takes: DataFrame, outcomes: DataFrame, *order: str) -> DataFrame:
+    """Give each of several takers of the same paths its own status, as if they were ingested in order.
+
+    `takes` holds each taker's distinct paths, with the columns of `order` that say who comes first;
+    `outcomes` holds each path's status when all were ingested together. The first taker of a stored
+    path stored it, and for the others it is a duplicate. A file that failed fails for all.
+    """
+    first = takes.groupBy("path").agg(F.min(F.struct(*order)).alias("__first"))
+    statuses = first.join(outcomes.select("path", "status"), "path")
+    later = (F.col("status") == STATUS_STORED) & (F.struct(*order) > F.col("__first"))
+    status = F.when(later, STATUS_DUPLICATE).otherwise(F.col("status"))
+    return takes.join(statuses, "path").withColumn("status", status).drop("__first")
 
 
 def ingest_outcomes(tasks: DataFrame, catalog: DataFrame, fetch_log: DataFrame) -> DataFrame:
@@ -204,15 +225,9 @@ def ingest_once(
     """
     create_catalog(spark, catalog_dir)
     if not is_complete(spark, outcome_folder):
-        paths = cut_lineage(task_path_counts(tasks.select("path")))
+        paths = saved(task_path_counts(tasks.select("path")), "task-paths")
         outcomes = outcomes_of(paths, spark.read.parquet(catalog_dir).select("path"))
-        write_once(
-            outcomes.select(
-                "path", "url", "status", "http_status", "error", "tasks",
-                "size_of_image", "machine", "n_imports", "n_exports",
-            ),
-            outcome_folder,
-        )
+        write_once(outcomes.select(*(c for c in OUTCOME_COLUMNS if c in outcomes.columns)), outcome_folder)
     outcomes = spark.read.parquet(outcome_folder)
     append_new(spark, stored_rows(outcomes), catalog_dir)
     return outcomes

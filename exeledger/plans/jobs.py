@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.paths import file_type, is_valid_path, malicious_label, type_allowed
 from ..operators import catalog as cat
-from ..operators import dispatch, downloads, ingest, listing, manifests
+from ..operators import dispatch, downloads, ingest, listing, manifests, queue_waits
+from ..operators.fetch import fetch_contents
 from ..operators.pe import architecture, inspect_pe
 from ..schemas import MACHINE_AMD64, MACHINE_I386
 from ..session import scratch_path
@@ -129,6 +130,12 @@ def identical_content_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.identical_content_urls(_t(spark, data_dir, "fetch_log"))
 
 
+def imported_dll_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clean and malicious files use each imported DLL."""
+    log = _t(spark, data_dir, "fetch_log", "url", "fetched_at", "fetch_id", "rel_path", "http_status", "content")
+    return reports.imported_dll_labels(log)
+
+
 def machine_code_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.machine_code_mix(_t(spark, data_dir, "fetch_log"))
 
@@ -201,6 +208,11 @@ def queue_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.queue_lateness(_tasks(spark, data_dir, "queue_file", "queued_at"))
 
 
+def download_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long queued files waited for their next download attempt."""
+    return queue_waits.daily_waits(_tasks(spark, data_dir, "path", "queued_at"), _t(spark, data_dir, "fetch_log", "url", "fetched_at"))
+
+
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_outcomes(
         _tasks(spark, data_dir),
@@ -276,15 +288,9 @@ def catalog_sample_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes for every new URL, replayed from the download log with a byte cap.
-
-    New URLs are task URLs the catalog lacks; each is answered by its latest
-    recorded attempt, capped like a live download.
-    """
-    from ..operators.fetch import replay_fetch
-
+    """Download every task URL that the catalog lacks, with the log of downloads in place of the site."""
     urls = new_paths(spark, data_dir).select("url")
-    return replay_fetch(urls, _t(spark, data_dir, "fetch_log"))
+    return fetch_contents(urls, recorded=_t(spark, data_dir, "fetch_log"))
 
 
 # --- index pages and pools ----------------------------------------------------
@@ -340,9 +346,9 @@ def process_first_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue n = 100 files (50 per class from the pools), ingest them, return new rows."""
     quota = (FIRST_FILES_N + 1) // 2
     taken = listing.take_slice(build_path_pool(spark, data_dir), 0, quota).select("path")
-    outcomes = ingest.route_outcomes(
-        ingest.task_path_counts(taken), _catalog(spark, data_dir, "path"), _t(spark, data_dir, "fetch_log")
-    )
+    # Only the attempts for these files are worth inspecting.
+    log = ingest.attempts_for(taken, _t(spark, data_dir, "fetch_log"))
+    outcomes = ingest.route_outcomes(ingest.task_path_counts(taken), _catalog(spark, data_dir, "path"), log)
     return ingest.stored_rows(outcomes)
 
 
@@ -367,14 +373,17 @@ def queue_balanced_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch.serve_requests(_requests(spark, data_dir), build_path_pool(spark, data_dir))
 
 
+def pool_cursor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cursor of both class pools before and after every valid request."""
+    quotas = class_quota(spark, data_dir).where(F.col("valid"))
+    return dispatch.cursor_audit(quotas, dispatch.pool_sizes(build_path_pool(spark, data_dir)))
+
+
 def task_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    served = queue_balanced_batches(spark, data_dir).groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("queued")
-    )
+    """How many paths each valid request really queues."""
+    served = pool_cursor_audit(spark, data_dir).groupBy("request_id").agg(F.sum("taken").alias("queued"))
     valid = class_quota(spark, data_dir).where(F.col("valid")).select("request_id", "n")
-    return valid.join(served, "request_id", "left").select(
-        "request_id", "n", F.coalesce("queued", F.lit(0)).cast("long").alias("queued")
-    )
+    return valid.join(served, "request_id").select("request_id", "n", "queued")
 
 
 def batch_name(spark: SparkSession, data_dir: str) -> DataFrame:

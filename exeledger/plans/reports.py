@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.paths import is_valid_path, malicious_label, strip_base, unsafe_reason
 from ..operators.downloads import body_facts, latest_attempts
 from ..operators.ingest import metadata_records
+from ..operators.pe_arrow import with_imported_dlls
 from ..schemas import MACHINE_AMD64, MACHINE_I386
 
 MAX_SIGNED_INT32 = 2**31 - 1
@@ -291,3 +292,24 @@ def stale_catalog_rows(catalog: DataFrame, fetch_log: DataFrame) -> DataFrame:
     return catalog.select("id", "path").join(
         latest.select(F.col("url").alias("path"), "http_status", "error", "fetched_at"), "path"
     ).select("id", "path", "http_status", "error", "fetched_at")
+
+
+def imported_dll_labels(fetch_log: DataFrame) -> DataFrame:
+    """Per imported DLL, how many clean and malicious files use it: dll, clean, malicious.
+
+    Counts each URL whose latest attempt returned a valid image, of any machine. Names are read next to
+    the scan, so bodies don't move.
+    """
+    keys = ("url", "fetched_at", "fetch_id", "rel_path")
+    ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    read = with_imported_dlls(fetch_log.where(ok).select(*keys, "content"))
+    failed = fetch_log.where(~ok).select(*keys, F.lit(None).cast("array<string>").alias("dlls"))
+    latest = read.unionByName(failed).groupBy("url").agg(
+        F.max(F.struct("fetched_at", "fetch_id", "rel_path", "dlls")).alias("l")
+    )
+    malicious = malicious_label(F.col("rel_path")) == "malicious"
+    return (
+        latest.select("l.rel_path", F.explode("l.dlls").alias("dll"))
+        .groupBy("dll")
+        .agg(F.count_if(~malicious).alias("clean"), F.count_if(malicious).alias("malicious"))
+    )

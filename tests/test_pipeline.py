@@ -18,7 +18,7 @@ def _dir(scratch, name):
 def test_queue_requests_writes_one_file_per_request_and_class(spark, sf001, scratch):
     queue = _dir(scratch, "queue")
     pool = jobs.build_path_pool(spark, sf001)
-    report = pipeline.queue_requests(spark, read_table(spark, sf001, "path_requests"), pool, queue)
+    report = pipeline.queue_requests(spark, read_table(spark, sf001, "path_requests"), pool, queue, "one")
     served = jobs.queue_balanced_batches(spark, sf001)
     back = read_task_files(spark, queue)
     assert back.count() == served.count()
@@ -28,11 +28,14 @@ def test_queue_requests_writes_one_file_per_request_and_class(spark, sf001, scra
     want = {r.request_id: r.queued for r in jobs.task_count(spark, sf001).collect()}
     assert queued == want
     assert report.invalid.count() == jobs.class_quota(spark, sf001).where("not valid").count()
+    assert report.lines == served.count()
+    again = pipeline.queue_requests(spark, read_table(spark, sf001, "path_requests"), pool, queue, "one")
+    assert again.lines == 0 and read_task_files(spark, queue).count() == report.lines
 
 
 def test_queue_manifests(spark, sf001, scratch):
     queue = _dir(scratch, "mqueue")
-    decisions = pipeline.queue_manifests(spark, read_table(spark, sf001, "manifests"), queue)
+    decisions = pipeline.queue_manifests(spark, read_table(spark, sf001, "manifests"), queue, "one")
     assert decisions.count() == read_table(spark, sf001, "manifests").count()
     assert read_task_files(spark, queue).count() == jobs.queue_manifest_tasks(spark, sf001).count()
 
