@@ -199,4 +199,13 @@ REFERENCE_SQL = {
           FROM m WHERE length(t) > 0)
         SELECT manifest_id, CAST(line_no AS BIGINT) AS line_no, line FROM parts
         WHERE NOT (ends_with(t, chr(10)) AND line_no = len(string_split(t, chr(10))))""",
+    "download_wait": f"""
+        WITH t AS (SELECT DISTINCT '{BASE}' || path AS url, queued_at FROM task_queue WHERE length(path) >= 2),
+        a AS (SELECT url, queued_at, (SELECT min(fetched_at) FROM fetch_log f
+                                      WHERE f.url = t.url AND f.fetched_at >= t.queued_at) AS attempted_at FROM t),
+        w AS (SELECT CAST(timezone('UTC', queued_at) AS DATE) AS day,
+                     (epoch_us(attempted_at) - epoch_us(queued_at)) / 1000000 AS wait FROM a)
+        SELECT day, count(*) AS tasks, count(wait) AS attempted, quantile_disc(wait, 0.5) AS median_wait,
+               max(wait) AS longest_wait
+        FROM w GROUP BY day""",
 }
