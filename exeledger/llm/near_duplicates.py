@@ -1,37 +1,42 @@
 """Near-duplicate documents by HyperMinHash and exact verification.
 
-A document is its set of word shingles. Each shingle falls into one of 256 registers by its hash;
+A document is its set of word shingles. Each shingle falls into one of 512 registers by its hash;
 a register keeps the least remaining hash, compressed to its number of leading zeros and ten bits
-after them. Bands of registers bring similar documents together, the share of equal registers,
-corrected for chance, sorts out most others, and full sets confirm every link.
+after them. Documents that agree in a band of registers may be similar.
+
+Such documents are joined to families, which are spread over tasks, small ones whole. So each text
+travels once, and no pair of documents becomes a row. In a task, the share of equal registers, corrected
+for chance, sorts out most pairs, and full sets confirm links, the most likely first, until all that
+are similar are connected. Families too large for a task are cut into parts that meet in pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exeledger.llm.linking import connected, possibly_in
+from exeledger.llm.linking import components, possibly_in
 from exeledger.llm.words import WORD, mix, shingle_hashes, word_hashes
 from exeledger.session import saved
 
-REGISTERS = 256
+REGISTERS = 512
 MANTISSA_BITS = 10
-#: 42 bands of 6 registers miss a pair of similarity 0.8 in 3 of a million cases.
-BAND = 6
-#: Documents of a block, of which a task holds two, and pairs that it judges at once.
-BLOCK_DOCS = 2000
-JUDGED_PAIRS = 20_000
+#: 64 bands of 8 registers miss a pair of similarity 0.8 in 8 of a million cases.
+BAND = 8
+#: Documents of a part, of which a task compares two.
+PART_DOCS = 4000
 #: Chance that registers of different minima agree.
 CHANCE = 0.17 / 2**MANTISSA_BITS
+#: Registers in which an empty one looks for a value one by one, before it looks at all.
+PROBES = 8
 
-_random = np.random.default_rng(8)
-#: For each register, an order of all registers in which an empty one looks for a value.
-_ORDERS = np.argsort(_random.random((REGISTERS, REGISTERS)), axis=1).astype(np.int16)
+#: For each register, the order of all registers in which an empty one looks for a value, and the places in it.
+_ORDERS = np.argsort(np.random.default_rng(8).random((REGISTERS, REGISTERS)), axis=1).astype(np.int16)
+_PLACES = np.argsort(_ORDERS, axis=1).astype(np.int16)
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -41,21 +46,33 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     documents can be compared as well.
     """
     hashes = np.sort(mix(shingles ^ np.uint64(0xA0761D6478BD642F)))
-    number = (hashes >> np.uint64(56)).astype(np.int64)
+    number = (hashes >> np.uint64(55)).astype(np.int64)
     first = np.flatnonzero(np.concatenate(([True], number[1:] != number[:-1])))
-    filled, rest = number[first], hashes[first] << np.uint64(8)
-    fraction, exponent = np.frexp((rest | np.uint64(255)).astype(float))
+    filled, rest = number[first], hashes[first] << np.uint64(9)
+    fraction, exponent = np.frexp((rest | np.uint64(511)).astype(float))
     codes = (64 - exponent) << MANTISSA_BITS | ((fraction * 2 - 1) * 2**MANTISSA_BITS).astype(np.int64)
-    out = np.zeros(REGISTERS, np.int64)
+    out = np.full(REGISTERS, -1, np.int64)
     out[filled] = codes
-    empty = np.setdiff1d(np.arange(REGISTERS), filled)
+    empty, source = np.flatnonzero(out < 0), out.copy()
+    for turn in range(PROBES):
+        out[empty] = source[_ORDERS[empty, turn]]
+        empty = empty[out[empty] < 0]
     if len(empty):
-        out[empty] = codes[_ORDERS[empty][:, filled].argmin(axis=1)]
-    return out.astype(np.uint16).view(np.int16)
+        out[empty] = codes[_PLACES[empty][:, filled].argmin(axis=1)]
+    return out.astype(np.uint16)
+
+
+def band_hashes(codes: np.ndarray) -> np.ndarray:
+    """One hash for each band of registers."""
+    bands = codes.reshape(-1, BAND).astype(np.uint64)
+    total = np.arange(len(bands), dtype=np.uint64)
+    for column in bands.T:
+        total = mix(total * np.uint64(0x9E3779B97F4A7C15) + column)
+    return total.view(np.int64)
 
 
 def _sketched(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: its key, the size and a 128-bit hash of its set, and its registers."""
+    """Per document: its key, the size and a 128-bit hash of its set, and the hashes of its bands."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -63,15 +80,14 @@ def _sketched(docs: DataFrame, width: int) -> DataFrame:
             for text in batch["text"]:
                 s = shingle_hashes(word_hashes(text), width)
                 one, two = (int(mix(s ^ np.uint64(x)).sum(dtype=np.uint64).view(np.int64)) for x in (1, 2))
-                rows.append((len(s), one, two, registers(s) if len(s) else None))
-            sketches = pd.DataFrame(rows, columns=["n_shingles", "set_one", "set_two", "registers"])
+                rows.append((len(s), one, two, band_hashes(registers(s)) if len(s) else None))
+            sketches = pd.DataFrame(rows, columns=["n_shingles", "set_one", "set_two", "bands"])
             yield pd.concat([batch.drop(columns="text").reset_index(drop=True), sketches], axis=1)
 
     return docs.select(document_key().alias("doc"), "text").select("doc.*", "text").mapInPandas(
         sketch,
-        "no_id boolean, doc_id long, text_hash long,"
-        " n_shingles long, set_one long, set_two long, registers array<short>",
-    ).select(F.struct("no_id", "doc_id", "text_hash").alias("doc"), "n_shingles", "set_one", "set_two", "registers")
+        "no_id boolean, doc_id long, text_hash long, n_shingles long, set_one long, set_two long, bands array<long>",
+    ).select(F.struct("no_id", "doc_id", "text_hash").alias("doc"), "n_shingles", "set_one", "set_two", "bands")
 
 
 def document_key() -> Column:
@@ -94,18 +110,11 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     sets = saved(
         sketches.where("n_shingles > 0")
         .groupBy("set_one", "set_two")
-        .agg(F.min("doc").alias("id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers")),
+        .agg(F.min("doc").alias("id"), F.first("bands").alias("bands")),
         "sets",
     )
-    bands = F.transform(
-        F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
-        lambda i: F.xxhash64(i, F.slice("registers", i * BAND + 1, BAND)),
-    )
-    buckets = sets.select(
-        F.explode(bands).alias("bucket"), "id", F.lit(0).cast("long").alias("bits"), F.lit(64).alias("apart")
-    )
-    groups = connected(buckets, lambda pairs: _similar(pairs, sets, docs, width, percent))
-    firsts = sets.join(groups, "id", "left").select(
+    links = _links(_families(sets), docs, width, percent)
+    firsts = sets.join(components(links), "id", "left").select(
         "set_one", "set_two", F.coalesce("component", "id").alias("first")
     )
     return sketches.join(firsts, ["set_one", "set_two"], "left").select(
@@ -113,67 +122,79 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of `pairs` whose full sets reach the similarity."""
-    bound = percent / 100
-
-    def estimated(a: np.ndarray, b: np.ndarray, items: pd.DataFrame) -> np.ndarray:
-        sizes, codes = items["n"].to_numpy(), np.stack(items["registers"])
-        smaller, larger = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
-        estimate = ((codes[a] == codes[b]).mean(axis=1) - CHANCE) / (1 - CHANCE)
-        # Five standard deviations below the bound, a link is out of the question.
-        error = np.sqrt(bound * (1 - bound) / np.minimum(smaller, REGISTERS))
-        return (100 * smaller >= percent * larger) & (estimate >= bound - 5 * error)
-
-    def confirmed(a: np.ndarray, b: np.ndarray, items: pd.DataFrame) -> np.ndarray:
-        full = [np.frombuffer(s, np.uint64) for s in items["set"]]
-        common = np.array([len(np.intersect1d(full[i], full[j], assume_unique=True)) for i, j in zip(a, b)])
-        sizes = np.array([len(s) for s in full])
-        return 100 * common >= percent * (sizes[a] + sizes[b] - common)
-
-    likely = saved(_in_cells(saved(pairs, "pairs"), sets.withColumnRenamed("id", "doc"), estimated), "likely")
-    wanted = saved(likely.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "wanted")
+def _families(sets: DataFrame) -> DataFrame:
+    """Documents connected by shared bands: doc and family. Documents that share none have no row."""
+    banded = sets.select(F.explode("bands").alias("band"), F.col("set_one").alias("node"))
+    shared = saved(
+        banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most"), "bands"
+    )
+    near = possibly_in(banded, "band", shared).join(shared.select("band", "least"), "band").where("node != least")
+    families = components(near.select(F.col("least").alias("a"), F.col("node").alias("b")).distinct())
+    # A family's smallest document has no row of its own.
+    everyone = families.unionByName(families.select(F.col("component").alias("id"), "component").distinct())
+    docs = sets.select("id", "set_one").join(everyone.withColumnRenamed("id", "set_one"), "set_one")
+    return docs.select(F.col("id").alias("doc"), F.col("component").alias("family"))
+
+
+def _links(families: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between documents of a family whose full sets are similar, enough to connect all that are."""
+    families = saved(families, "families")
+    sizes = families.groupBy("family").agg(F.count("*").alias("n")).where(F.col("n") > PART_DOCS)
+    cells = max(1, -(-families.count() // PART_DOCS))
+    parts = F.ceil(F.coalesce("n", F.lit(1)) / PART_DOCS).cast("int")
+    own = F.pmod(F.xxhash64("doc"), parts)
+    # A small family is in one cell with others; each part of a large one meets every other.
+    placed = families.join(sizes, "family", "left").select(
+        "doc", "family",
+        F.when(parts == 1, F.pmod(F.xxhash64("family"), F.lit(cells))).otherwise(F.col("family")).alias("cell"),
+        own.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
+    )
     keyed = docs.select(document_key().alias("doc"), "text").withColumn("text_hash", F.col("doc.text_hash"))
-    texts = possibly_in(keyed, "text_hash", wanted.select(F.col("doc.text_hash").alias("text_hash")))
+    wanted = families.select(F.col("doc.text_hash").alias("text_hash"))
     # Repeated rows have one key and one text.
-    full = texts.join(wanted, "doc").dropDuplicates(["doc"]).select("doc", _set_of(width)("text").alias("set"))
-    return _in_cells(likely, saved(full, "full"), confirmed)
+    texts = possibly_in(keyed, "text_hash", wanted).join(families.select("doc"), "doc").dropDuplicates(["doc"])
+    kind = families.schema["doc"].dataType.simpleString()
 
-
-def _in_cells(
-    pairs: DataFrame, items: DataFrame, judge: Callable[[np.ndarray, np.ndarray, pd.DataFrame], np.ndarray]
-) -> DataFrame:
-    """Those of `pairs` (a, b) that `judge` accepts, given rows of `items` (doc and its data).
-
-    Documents are dealt into blocks and pairs meet in the cell of their two blocks, so a document in
-    many pairs is sent once to each cell and not with every pair.
-    """
-    blocks = max(1, -(-pairs.select(F.explode(F.array("a", "b"))).distinct().count() // BLOCK_DOCS))
-    cells = pairs.withColumns({f"cell_{i}": F.pmod(F.xxhash64(i), F.lit(blocks)) for i in "ab"})
-    cell = (F.col("cell_a").alias("of_a"), F.col("cell_b").alias("of_b"))
-    needed = cells.select(*cell, F.explode(F.array("a", "b")).alias("doc")).distinct().join(items, "doc")
-    kind = pairs.schema["a"].dataType.simpleString()
-
-    def accepted(pairs: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        place = {(d["doc_id"], d["text_hash"]): n for n, d in enumerate(items["doc"])}
-        a, b = (np.array([place[d["doc_id"], d["text_hash"]] for d in pairs[i]], int) for i in "ab")
-        parts = [slice(n, n + JUDGED_PAIRS) for n in range(0, len(pairs), JUDGED_PAIRS)]
-        good = [judge(a[part], b[part], items) for part in parts]
-        return pairs.loc[np.concatenate(good) if good else [], ["a", "b"]]
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        found = [_connected(family, width, percent) for _, family in cell.groupby("family")]
+        return pd.concat(found)
 
     return (
-        cells.groupBy("cell_a", "cell_b")
-        .cogroup(needed.groupBy("of_a", "of_b"))
-        .applyInPandas(accepted, f"a {kind}, b {kind}")
+        placed.join(texts.select("doc", "text"), "doc")
+        .groupBy("cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .applyInPandas(compare, f"a {kind}, b {kind}")
     )
 
 
-def _set_of(width: int):
-    @F.pandas_udf("binary")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_hashes(word_hashes(t), width).tobytes() for t in texts], dtype=object)
-
-    return shingles
+def _connected(family: pd.DataFrame, width: int, percent: int) -> pd.DataFrame:
+    """Confirmed links that connect all similar documents of one family or part."""
+    docs = sorted(family["doc"], key=_order)
+    texts = dict(zip(((d["doc_id"], d["text_hash"]) for d in family["doc"]), family["text"]))
+    sets = [shingle_hashes(word_hashes(texts[d["doc_id"], d["text_hash"]]), width) for d in docs]
+    sizes, codes = np.array([len(s) for s in sets]), np.stack([registers(s) for s in sets])
+    bound, likely = percent / 100, []
+    for i in range(len(docs) - 1):
+        smaller, larger = np.minimum(sizes[i], sizes[i + 1 :]), np.maximum(sizes[i], sizes[i + 1 :])
+        estimate = ((codes[i] == codes[i + 1 :]).mean(axis=1) - CHANCE) / (1 - CHANCE)
+        # Five standard deviations below the bound, a link is out of the question.
+        error = np.sqrt(bound * (1 - bound) / np.minimum(smaller, REGISTERS))
+        fit = np.flatnonzero((100 * smaller >= percent * larger) & (estimate >= bound - 5 * error))
+        likely.append(np.stack([np.full(len(fit), i), fit + i + 1, estimate[fit]]))
+    group = np.arange(len(docs))
+    links = []
+    pairs = np.concatenate(likely, axis=1) if likely else np.empty((3, 0))
+    for a, b in pairs[:2, np.argsort(-pairs[2], kind="stable")].astype(int).T:
+        if group[a] != group[b]:
+            common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            if 100 * common >= percent * (sizes[a] + sizes[b] - common):
+                group[group == group[b]] = group[a]
+                links.append((docs[a], docs[b]))
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
+def _order(doc: dict) -> tuple:
+    """Sorts keys as Spark does: those without an id last."""
+    return doc["no_id"], doc["doc_id"] if not doc["no_id"] else 0, doc["text_hash"]
 
 
 def without_repeated_rows(docs: DataFrame) -> DataFrame:
