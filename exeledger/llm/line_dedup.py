@@ -11,6 +11,9 @@ so they are filed under hashes of short runs. Lines that meet are verified by an
 to the band of allowed edits. The first line of each group stays. Only DataFrame functions are used.
 
 Short lines are compared as a whole, and only those found in many documents count as repeats.
+
+Texts are read where they are needed and not kept: what moves is a pair of numbers for each hash of a
+line, and the text only of lines that share a hash with another.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exeledger.llm.linking import connected, possibly_in
+from exeledger.llm.linking import connected, marked, possibly_in
 from exeledger.llm.near_duplicates import document_key, without_repeated_rows
 from exeledger.llm.words import let, list_words
 from exeledger.session import saved
@@ -26,12 +29,10 @@ from exeledger.session import saved
 EDITS = 1
 #: Shorter lines say little and repeat by chance, so nearly equal ones aren't looked for.
 MIN_CHARS = 30
-#: A shorter line is a repeat if it has so many words and stands in so many documents, and in such a
-#: share of all. This spares headings, brackets, refrains and phrases that authors choose on their own;
-#: as a share, it does so in a collection of any size.
+#: A shorter line is a repeat if it has so many words and stands in so many documents. This spares
+#: headings, brackets, refrains and most phrases that authors choose on their own.
 SHORT_MIN_WORDS = 3
-SHORT_MIN_DOCUMENTS = 5
-SHORT_MIN_SHARE = 0.001
+SHORT_MIN_DOCUMENTS = 20
 #: Letters in a row; in scripts without spaces, each letter.
 LETTERS = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|\p{L}+"
 #: An edit changes a word, cuts one in two or joins two.
@@ -41,6 +42,8 @@ WORDS_PER_EDIT = 10
 #: From so many edits of words on, lines are filed under runs: at least 8 words in a row are equal then.
 MANY_EDITS = 4
 COMMON_RUN = 8
+#: Of the runs of so many words, the one of least hash among neighbours stands for all in `COMMON_RUN` words.
+RUN = 4
 
 
 def segment_hashes(line: Column, edits: int) -> Column:
@@ -60,42 +63,53 @@ def segment_hashes(line: Column, edits: int) -> Column:
     return F.array_distinct(F.array(*hashes))
 
 
-def coded_words(line: Column) -> Column:
-    """The words as four bytes each, a character in UTF-32 that is chosen by hash; one in a million pairs share it."""
+def coded_words(words: Column) -> Column:
+    """An array of words as four bytes each, a character in UTF-32 that is chosen by hash; one in a million pairs share it."""
 
     def character(word: Column) -> Column:
         return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 20)) + (1 << 16)), 8, "0")
 
-    return F.unhex(F.array_join(F.transform(list_words(line), character), ""))
+    return F.unhex(F.array_join(F.transform(words, character), ""))
+
+
+def word_edits(size: Column) -> Column:
+    """How many words may differ between a line of `size` words and one as long or longer."""
+    return F.floor(size / WORDS_PER_EDIT).cast("int")
 
 
-def word_edits(words: Column) -> Column:
-    """How many words may differ between a line of coded `words` and one as long or longer."""
-    return F.floor(F.length(words) / (4 * WORDS_PER_EDIT)).cast("int")
+def line_hashes(line: Column, edits: int) -> Column:
+    """Hashes under which `line` meets every line that nearly repeats it."""
 
+    def by_count(words: Column) -> Column:
+        size, none = F.size(words), F.array().cast("array<long>")
 
-def word_hashes(words: Column) -> Column:
-    """Hashes under which a line of coded `words` meets every line that differs in few enough of them."""
-    size, none = F.length(words) / 4, F.array().cast("array<long>")
+        def by_word(changed: int) -> Column:
+            # The longer line of a pair may have as many words more as there are edits.
+            fits = size.between(WORDS_PER_EDIT * changed, WORDS_PER_EDIT * (changed + 1) - 1 + changed)
+            coded = F.decode(coded_words(words), "UTF-32")
+            return F.when(fits, let(coded, lambda text: segment_hashes(text, changed))).otherwise(none)
 
-    def by_segment(edits: int) -> Column:
-        # The longer line of a pair may have as many words more as there are edits.
-        fits = size.between(WORDS_PER_EDIT * edits, WORDS_PER_EDIT * (edits + 1) - 1 + edits)
-        return F.when(fits, let(F.decode(words, "UTF-32"), lambda text: segment_hashes(text, edits))).otherwise(none)
+        # With this many words, edits of characters are edits of words: each changes two at most.
+        few = size < 2 * edits * WORDS_PER_EDIT + 2 * edits
+        by_character = F.when(few, segment_hashes(line, edits)).otherwise(none)
+        by_run = F.when(size >= WORDS_PER_EDIT * MANY_EDITS, let(_runs(words), _least_of_neighbours)).otherwise(none)
+        return F.concat(by_character, *map(by_word, range(1, MANY_EDITS)), by_run)
 
-    by_run = F.when(size >= WORDS_PER_EDIT * MANY_EDITS, let(_runs(words), _least_of_neighbours)).otherwise(none)
-    return F.array_distinct(F.concat(*map(by_segment, range(1, MANY_EDITS)), by_run))
+    return F.array_distinct(let(list_words(line), by_count))
 
 
 def _runs(words: Column) -> Column:
-    """Hashes of all runs one word shorter than `COMMON_RUN`."""
-    starts = F.sequence(F.lit(0), (F.length(words) / 4).cast("int") - COMMON_RUN + 1)
-    return F.transform(starts, lambda i: F.xxhash64(F.substring(words, 4 * i + 1, F.lit(4 * COMMON_RUN - 4))))
+    """Hashes of all runs of `RUN` words."""
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    starts = F.sequence(F.lit(1), F.size(words) - RUN + 1)
+    return let(hashes, lambda h: F.transform(starts, lambda i: F.xxhash64(F.slice(h, i, RUN))))
 
 
 def _least_of_neighbours(runs: Column) -> Column:
-    """The lesser of each two neighbours: fewer hashes, of which equal runs of `COMMON_RUN` words still share one."""
-    return F.array_distinct(F.transform(F.slice(runs, 2, F.size(runs) - 1), lambda run, i: F.least(run, F.get(runs, i))))
+    """The least of all runs in every `COMMON_RUN` words, so equal ones share a hash, and far fewer are left."""
+    near = range(COMMON_RUN - RUN + 1)
+    starts = F.sequence(F.lit(0), F.size(runs) - len(near))
+    return F.array_distinct(F.transform(starts, lambda i: F.least(*(F.get(runs, i + k) for k in near))))
 
 
 def word_bits(line: Column) -> Column:
@@ -107,66 +121,57 @@ def word_bits(line: Column) -> Column:
     return F.aggregate(list_words(line), F.lit(0).cast("long"), flipped)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """Every line that takes part: its document's key, place and normal form with its hash."""
     texts = docs.select(document_key().alias("doc"), F.split("text", "\n").alias("lines"))
     lines = texts.select("doc", F.posexplode("lines").alias("place", "line"))
     return (
         lines.withColumn("line", F.lower(F.trim("line")))
-        .where((F.length("line") >= MIN_CHARS) | (F.regexp_count("line", F.lit(LETTERS)) >= SHORT_MIN_WORDS))
+        .where((F.length("line") >= min_chars) | (F.regexp_count("line", F.lit(LETTERS)) >= SHORT_MIN_WORDS))
         .withColumn("id", F.xxhash64("line"))
     )
 
 
-def _widespread_short_lines(docs: DataFrame) -> DataFrame:
+def _widespread_short_lines(docs: DataFrame, min_chars: int, short_documents: int) -> DataFrame:
     """Short lines that count as repeats: id and keep, the place of the first."""
-    least = max(SHORT_MIN_DOCUMENTS, SHORT_MIN_SHARE * docs.count())
     return (
-        _lines(docs)
-        .where(F.length("line") < MIN_CHARS)
+        _lines(docs, min_chars)
+        .where(F.length("line") < min_chars)
         .groupBy("id", "doc")
         .agg(F.min("place").alias("place"))
         .groupBy("id")
         .agg(F.min(F.struct("doc", "place")).alias("keep"), F.count("*").alias("documents"))
-        .where(F.col("documents") >= least)
+        .where(F.col("documents") >= short_documents)
         .drop("documents")
     )
 
 
-def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS, short_documents: int = SHORT_MIN_DOCUMENTS
+) -> DataFrame:
     """The places of lines to remove: doc and places, an array.
 
-    Of each group of lines connected by near repeats, and of each widespread short line, all but the
-    first are listed, in the order of document ids and places; documents without an id come last.
-    Lines are told apart by a 64-bit hash.
+    Of each group of lines connected by near repeats, all but the first are listed, in the order of
+    document ids and places; documents without an id come last. Lines under `min_chars` characters are
+    not compared for near repeats: they count as repeats if they have at least three words and stand, exactly
+    alike, in at least `short_documents` documents. Lines are told apart by a 64-bit hash.
     """
-    distinct = saved(
-        _lines(docs)
-        .where(F.length("line") >= MIN_CHARS)
-        .groupBy("id")
-        .agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"), F.min("line").alias("line"))
-        .withColumn("words", coded_words(F.col("line"))),
-        "distinct",
-    )
-    line, words = F.col("line"), F.col("words")
-    buckets = distinct.select(
-        F.concat(segment_hashes(line, edits), word_hashes(words)).alias("buckets"),
-        "id",
-        word_bits(line).alias("bits"),
-        # A changed word flips two bits.
-        F.greatest(F.lit(BITS_PER_EDIT * edits), 2 * word_edits(words)).alias("apart"),
-    )
+    long = _lines(docs, min_chars).where(F.length("line") >= min_chars)
+    firsts = saved(long.groupBy("id").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")), "firsts")
+    # Only lines that may stand in several places have to move to be taken once.
+    again = marked(long.select("id", "line"), "id", firsts.where("n > 1"))
+    once = again.where("not __possible").unionByName(again.where("__possible").dropDuplicates(["id"]))
     groups = connected(
-        buckets.select(F.explode(F.array_distinct("buckets")).alias("bucket"), "id", "bits", "apart"),
-        lambda pairs: _similar(pairs, distinct, edits),
+        once.select(F.explode(line_hashes(F.col("line"), edits)).alias("bucket"), "id"),
+        lambda crowded: _sketched(crowded, long, edits),
+        lambda pairs: _similar(pairs, long, edits),
     )
-    named = distinct.drop("line", "words").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-    firsts = named.groupBy("group").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).where("n > 1").drop("n")
-    repeated = named.select("id", "group").join(firsts, "group").select("id", "keep")
-    repeated = repeated.unionByName(_widespread_short_lines(docs))
+    named = firsts.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    keep = named.groupBy("group").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).where("n > 1").drop("n")
+    repeated = named.select("id", "group").join(keep, "group").select("id", "keep")
+    repeated = saved(repeated.unionByName(_widespread_short_lines(docs, min_chars, short_documents)), "repeated")
     return (
-        _lines(docs)
-        .select("id", "doc", "place")
+        possibly_in(_lines(docs, min_chars).select("id", "doc", "place"), "id", repeated)
         .join(repeated, "id")
         .where(F.struct("doc", "place") != F.col("keep"))
         .groupBy("doc")
@@ -174,12 +179,25 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     )
 
 
-def _similar(pairs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
+def _texts(ids: DataFrame, lines: DataFrame) -> DataFrame:
+    """id and line of distinct `ids`."""
+    return possibly_in(lines.select("id", "line"), "id", ids).dropDuplicates(["id"]).join(ids, "id")
+
+
+def _sketched(crowded: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    line = F.col("line")
+    # A changed word flips two bits.
+    apart = F.greatest(F.lit(BITS_PER_EDIT * edits), 2 * word_edits(F.size(list_words(line))))
+    sketches = _texts(crowded.select("id").distinct(), lines).select("id", word_bits(line).alias("bits"), apart.alias("apart"))
+    return crowded.join(sketches, "id").select("bucket", "id", "bits", "apart")
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     pairs = saved(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = saved(possibly_in(distinct.select("id", "line", "words"), "id", wanted).join(wanted, "id"), "texts")
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), lines)
+    texts = saved(texts.withColumn("words", coded_words(list_words(F.col("line")))), "texts")
     a, b = (texts.select(F.col("id").alias(i), *(F.col(c).alias(f"{c}_{i}") for c in ("line", "words"))) for i in "ab")
-    allowed = F.least(word_edits(F.col("words_a")), word_edits(F.col("words_b")))
+    allowed = word_edits(F.least(F.length("words_a"), F.length("words_b")) / 4)
     by_word = F.call_function("levenshtein", F.decode("words_a", "UTF-32"), F.decode("words_b", "UTF-32"), allowed)
     return (
         pairs.join(a, "a")
@@ -189,13 +207,13 @@ def _similar(pairs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def deduplicated(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+def deduplicated(docs: DataFrame, edits: int = EDITS, **short) -> DataFrame:
     """`docs` with repeated lines taken out of `text`, and __lines and __removed, their numbers.
 
     All other lines stay as they are. Null texts stay null. Of repeated rows, which are one document,
-    one stays. Columns that begin with two underscores are reserved.
+    one stays. Columns that begin with two underscores are reserved. Options are those of `repeated_lines`.
     """
-    repeated = repeated_lines(docs, edits).withColumnsRenamed({"doc": "__doc", "places": "__places"})
+    repeated = repeated_lines(docs, edits, **short).withColumnsRenamed({"doc": "__doc", "places": "__places"})
     lines = F.split("text", "\n")
 
     def left_over(of: Column) -> Column:

@@ -20,10 +20,15 @@ FILTER_BITS = 1 << 22
 LEADERS = 2
 
 
-def connected(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connected(
+    buckets: DataFrame,
+    sketched: Callable[[DataFrame], DataFrame],
+    similar: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """Groups of items connected by similarity: id and component, the group's smallest id.
 
-    `buckets` holds bucket, id, bits, a 64-bit sketch of the item, and apart, each once. Items whose
+    `buckets` holds bucket and id, each once; most buckets hold one item and end here. For the others,
+    `sketched` adds to rows with an id bits, a 64-bit sketch of the item, and apart. Items whose
     sketches differ in more bits than apart of either can't be similar and aren't paired. `similar`
     takes pairs (a, b) and returns those that are links. Items in no link, and the smallest of each group, have
     no row.
@@ -37,9 +42,10 @@ def connected(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame]) ->
     crowded = saved(
         buckets.withColumns({"least": F.min("id").over(bucket), "most": F.max("id").over(bucket)})
         .where("least < most")
-        .select("bucket", "id", "bits", "apart"),
+        .select("bucket", "id"),
         "buckets",
     )
+    crowded = saved(sketched(crowded), "sketched")
     groups, links = crowded.select("id", F.col("id").alias("component")).limit(0), None
     for turn in range(LEADERS + 1):
         grouped = crowded.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
@@ -91,9 +97,16 @@ def _pointed(links: DataFrame, larger: bool) -> DataFrame:
 def possibly_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """Drop `rows` whose `column` (a hash) surely isn't among `wanted`, before they are moved.
 
-    `wanted` is reduced to a bitmap of fixed size, so it can be sent to every task. Some other rows
-    pass, the more the larger `wanted` is; an inner join has to follow (Spark would move a semi join
-    to before this one).
+    Some other rows pass, the more the larger `wanted` is; an inner join has to follow (Spark would
+    move a semi join to before this one).
+    """
+    return marked(rows, column, wanted, "inner").where("__possible").drop("__possible")
+
+
+def marked(rows: DataFrame, column: str, wanted: DataFrame, how: str = "left") -> DataFrame:
+    """Add `__possible`: false where `column` (a hash) surely isn't among `wanted`.
+
+    `wanted` is reduced to a bitmap of fixed size, so it can be sent to every task.
     """
     place = F.pmod(F.col(column), F.lit(FILTER_BITS))
     bits = (
@@ -102,8 +115,9 @@ def possibly_in(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("__bits"))
     )
     bit = F.expr(f"shiftleft(1L, cast(pmod(`{column}`, {FILTER_BITS}) % 64 as int))")
+    found = F.coalesce(F.col("__bits").bitwiseAND(bit) != 0, F.lit(False))
     return (
-        rows.join(F.broadcast(bits), (place / 64).cast("int") == F.col("__word"))
-        .where(F.col("__bits").bitwiseAND(bit) != 0)
+        rows.join(F.broadcast(bits), (place / 64).cast("int") == F.col("__word"), how)
+        .withColumn("__possible", found)
         .drop("__word", "__bits")
     )

@@ -91,5 +91,5 @@ def test_short_lines_go_if_many_documents_hold_them(make_docs):
     # Made-up documents: a notice in all of them, a refrain in one, a heading and a phrase in some.
     texts = [f"Summary\n{'She said no.' if i < 4 else 'x'}\nEntry {i}\nAll rights reserved." for i in range(8)]
     texts.append("\n".join(["La la la la"] * 9))
-    rows = {r["doc_id"]: r["text"] for r in line_dedup.deduplicated(make_docs(texts)).collect()}
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.deduplicated(make_docs(texts), short_documents=5).collect()}
     assert rows == {i: t if i in (0, 8) else t.removesuffix("\nAll rights reserved.") for i, t in enumerate(texts)}
