@@ -16,7 +16,8 @@ from exeledger.llm.words import count_words
 from exeledger.session import saved
 
 MAX_REPEATS = 3
-SLICES = 256
+#: Parts of each source's queue; each fits a task even if the source is a third of a large corpus.
+SLICES = 4096
 _SIZE, _TURN, _SLICE = "__mix_size", "__mix_turn", "__mix_slice"
 
 
@@ -136,8 +137,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     Documents without words cost nothing and stay once.
     """
-    queue = measured(docs)
+    # The row travels as one column, so its names can't clash with those of the mix.
+    row = docs.select(F.struct("*").alias("__mix_row"), "doc_id", "source", "text")
+    queue = measured(row).drop("text")
     passes = F.round(F.col("taken") / F.greatest(F.col(_SIZE), F.lit(1))).cast("int")
     times = F.when(F.col(_SIZE) == 0, 1).otherwise(passes)
     copies = F.explode(F.array_repeat(F.lit(0), times))
-    return mix(queue, planned(queue)).withColumn("__mix_copy", copies).select(*docs.columns)
+    return mix(queue, planned(queue)).withColumn("__mix_copy", copies).select("__mix_row.*")

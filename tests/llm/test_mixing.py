@@ -54,3 +54,10 @@ def test_documents_repeat_as_often_as_taken(make_docs):
     counts = dict(map(tuple, out.groupBy("source").agg(F.count("*")).collect()))
     assert out.columns == docs.columns
     assert abs(counts["a"] - 80 / 3) <= 1 and abs(counts["b"] - 160 / 3) <= 1
+
+
+def test_columns_of_documents_keep_their_values(make_docs):
+    names = ("target", "taken", "source_size", "virtual_finish")
+    docs = make_docs(["a few words here"] * 5).withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    for row in mixing.mixed_documents(docs).collect():
+        assert [row[n] for n in names] == [f"{n}{row.doc_id}" for n in names]
