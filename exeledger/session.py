@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,11 +56,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as a Parquet table in the shared checkpoint folder and read it back.
 
     Like `cut_lineage`, but columnar: later steps read only the columns they need.
-    The table stays until the checkpoint folder is cleaned.
+    The table stays until the checkpoint folder is cleaned or `remove_saved` is called.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _saved_paths[id(table)] = weakref.ref(table), path
+    return table
+
+
+#: Where this process saved which tables.
+_saved_paths: dict[int, tuple[weakref.ref, str]] = {}
+
+
+def remove_saved(table: DataFrame) -> None:
+    """Delete the files of a table that `saved` returned in this process, once nothing reads them any more."""
+    owner, path = _saved_paths.pop(id(table))
+    if owner() is not table:
+        raise ValueError("not a table that was saved")
+    files, folder = _file_system(table.sparkSession, path)
+    files.delete(folder, True)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
