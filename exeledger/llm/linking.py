@@ -13,9 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from exeledger.session import saved
+from exeledger.session import remove_saved, saved
 
-FILTER_BITS = 1 << 22
+FILTER_BITS = 1 << 25
 #: Leaders of a bucket that its items are compared with before other pairs are.
 LEADERS = 2
 
@@ -45,7 +45,8 @@ def connected(
         .select("bucket", "id"),
         "buckets",
     )
-    crowded = saved(sketched(crowded), "sketched")
+    shared, crowded = crowded, saved(sketched(crowded), "sketched")
+    remove_saved(shared)
     groups, links = crowded.select("id", F.col("id").alias("component")).limit(0), None
     for turn in range(LEADERS + 1):
         grouped = crowded.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
@@ -75,9 +76,12 @@ def components(links: DataFrame) -> DataFrame:
     Every node points its larger, then its smaller neighbours to the smallest one it knows, until
     all point to the component's smallest. Only a checksum of the links reaches the driver.
     """
-    links, before = links.select("a", "b"), None
+    links, before, previous = links.select("a", "b"), None, None
     while True:
         links = saved(_pointed(_pointed(links, larger=True), larger=False), "components")
+        if previous is not None:
+            remove_saved(previous)
+        previous = links
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("b").alias("id"), F.col("a").alias("component"))

@@ -113,7 +113,7 @@ def grouped(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
         .agg(F.min("doc").alias("id"), F.first("bands").alias("bands")),
         "sets",
     )
-    links = _links(_families(sets), docs, width, percent)
+    links = saved(_links(_families(sets), docs, width, percent), "links")
     firsts = sets.join(components(links), "id", "left").select(
         "set_one", "set_two", F.coalesce("component", "id").alias("first")
     )
@@ -128,8 +128,11 @@ def _families(sets: DataFrame) -> DataFrame:
     shared = saved(
         banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most"), "bands"
     )
-    near = possibly_in(banded, "band", shared).join(shared.select("band", "least"), "band").where("node != least")
-    families = components(near.select(F.col("least").alias("a"), F.col("node").alias("b")).distinct())
+    near = possibly_in(banded, "band", shared).join(shared.select("band", "least"), "band")
+    # All the leaders that a document meets are linked with the smallest, and so is the document.
+    met = near.groupBy("node").agg(F.collect_set("least").alias("leaders"))
+    met = met.select(F.explode(F.array_union("leaders", F.array("node"))).alias("b"), F.array_min("leaders").alias("a"))
+    families = components(saved(met.where("a < b").distinct(), "leaders"))
     # A family's smallest document has no row of its own.
     everyone = families.unionByName(families.select(F.col("component").alias("id"), "component").distinct())
     docs = sets.select("id", "set_one").join(everyone.withColumnRenamed("id", "set_one"), "set_one")
