@@ -158,13 +158,24 @@ def repeated_lines(
     """
     long = _lines(docs, min_chars).where(F.length("line") >= min_chars)
     firsts = saved(long.groupBy("id").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")), "firsts")
-    # Only lines that may stand in several places have to move to be taken once.
-    again = marked(long.select("id", "line"), "id", firsts.where("n > 1"))
+    # Nearly all rows that aren't the first of their line go at once. What is left of others has to move.
+    spot = F.xxhash64("doc", "place")
+    heads = possibly_in(
+        long.select("id", "line", spot.alias("spot")), "spot", firsts.select(F.xxhash64("first.*").alias("spot"))
+    ).drop("spot")
+    again = marked(heads, "id", firsts.where("n > 1"))
     once = again.where("not __possible").unionByName(again.where("__possible").dropDuplicates(["id"]))
+    texts: list[DataFrame] = []
+
+    def sketched(crowded: DataFrame) -> DataFrame:
+        ids = crowded.select("id").distinct()
+        texts.append(saved(possibly_in(heads, "id", ids).dropDuplicates(["id"]).join(ids, "id"), "texts"))
+        return crowded.join(_sketches(texts[0], edits), "id").select("bucket", "id", "bits", "apart")
+
     groups = connected(
         once.select(F.explode(line_hashes(F.col("line"), edits)).alias("bucket"), "id"),
-        lambda crowded: _sketched(crowded, long, edits),
-        lambda pairs: _similar(pairs, long, edits),
+        sketched,
+        lambda pairs: _similar(pairs, texts[0], edits),
     )
     named = firsts.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
     keep = named.groupBy("group").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).where("n > 1").drop("n")
@@ -179,33 +190,30 @@ def repeated_lines(
     )
 
 
-def _texts(ids: DataFrame, lines: DataFrame) -> DataFrame:
-    """id and line of distinct `ids`."""
-    return possibly_in(lines.select("id", "line"), "id", ids).dropDuplicates(["id"]).join(ids, "id")
-
-
-def _sketched(crowded: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+def _sketches(texts: DataFrame, edits: int) -> DataFrame:
+    """Of each line the bits of its words, and how many may differ from those of a line that nearly repeats it."""
     line = F.col("line")
     # A changed word flips two bits.
     apart = F.greatest(F.lit(BITS_PER_EDIT * edits), 2 * word_edits(F.size(list_words(line))))
-    sketches = _texts(crowded.select("id").distinct(), lines).select("id", word_bits(line).alias("bits"), apart.alias("apart"))
-    return crowded.join(sketches, "id").select("bucket", "id", "bits", "apart")
+    return texts.select("id", word_bits(line).alias("bits"), apart.alias("apart"))
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     pairs = saved(pairs, "pairs")
-    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), lines)
-    texts = saved(texts.withColumn("words", coded_words(list_words(F.col("line")))), "texts")
-    a, b = (texts.select(F.col("id").alias(i), *(F.col(c).alias(f"{c}_{i}") for c in ("line", "words"))) for i in "ab")
-    allowed = word_edits(F.least(F.length("words_a"), F.length("words_b")) / 4)
-    by_word = F.call_function("levenshtein", F.decode("words_a", "UTF-32"), F.decode("words_b", "UTF-32"), allowed)
-    return (
-        pairs.join(a, "a")
-        .join(b, "b")
-        .where((F.levenshtein("line_a", "line_b", edits) >= 0) | (allowed > 0) & (by_word >= 0))
-        .select("a", "b")
+    a, b = (
+        possibly_in(texts, "id", pairs.select(F.col(i).alias("id"))).select(F.col("id").alias(i), F.col("line").alias(f"line_{i}"))
+        for i in "ab"
     )
 
+    def near(words: Column) -> Column:
+        allowed = word_edits(F.least(F.size(words["a"]), F.size(words["b"])))
+        coded = (F.decode(coded_words(words[i]), "UTF-32") for i in "ab")
+        return (allowed > 0) & (F.call_function("levenshtein", *coded, allowed) >= 0)
+
+    words = F.struct(list_words(F.col("line_a")).alias("a"), list_words(F.col("line_b")).alias("b"))
+    by_character = F.levenshtein("line_a", "line_b", edits) >= 0
+    return pairs.join(a, "a").join(b, "b").where(by_character | let(words, near)).select("a", "b")
+
 
 def deduplicated(docs: DataFrame, edits: int = EDITS, **short) -> DataFrame:
     """`docs` with repeated lines taken out of `text`, and __lines and __removed, their numbers.
