@@ -71,6 +71,7 @@ class Aligner:
             bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace(SPACE, " ").encode()
             for i, name in enumerate(names)
         ]
+        self.id_texts = [*map(str, range(max(self.n_a, self.n_b)))]
         self.size_a, self.size_b = ([len(t) for t in b] for b in (bytes_a, self.bytes_b))
         self.lengths_a, self.lengths_b = np.array(self.size_a), np.array(self.size_b)
         self.spaced_a, self.spaced_b = (np.array([t[:1] == b" " for t in b]) for b in (bytes_a, self.bytes_b))
@@ -93,9 +94,9 @@ class Aligner:
         if len(self.windows) > REMEMBERED:
             self.windows.clear()
         windows = self._windows(a, b, len(whole))
-        groups = ";".join([w[0] for w in windows])
-        linked = np.frombuffer(b"".join([w[1] for w in windows]), np.int64)
-        long = [w[2] for w in windows if w[2] is not None]
+        texts, links, counted = zip(*windows)
+        groups, linked = ";".join(texts), np.frombuffer(b"".join(links), np.int64)
+        long = [c for c in counted if c] if any(counted) else []
         if long:
             linked = np.concatenate([linked, *(pairs for pairs, _ in long)])
             times = np.concatenate([np.ones(len(linked) - sum(len(t) for _, t in long), np.int64), *(t for _, t in long)])
@@ -134,6 +135,15 @@ class Aligner:
         """
         n_a, n_b, size_a, size_b = self.n_a, self.n_b, self.size_a, self.size_b
         ids = struct.unpack(f"<{len(key) // 4}I", key)
+        text_of = self.id_texts
+        if ids[-2] < n_a or ids[1] >= n_a:
+            # One token on either side: the window is one group.
+            a, b = [i for i in ids if i < n_a], [i - n_a for i in ids if i >= n_a]
+            if len(ids) <= LONG_GROUP:
+                text = f"{','.join([text_of[i] for i in a])}|{','.join([text_of[i] for i in b])}"
+                links = [one * n_b + two for one in a for two in b]
+                found = self.windows[key] = text, struct.pack(f"<{len(links)}q", *links), None
+                return found
         groups, links, long, of_a, of_b, ahead = [], [], [], [], [], 0
         second = iter([i - n_a for i in ids if i >= n_a])
         for token in ids:
@@ -146,7 +156,7 @@ class Aligner:
                 of_b.append(other)
                 ahead -= size_b[other]
             if not ahead:
-                groups.append(f"{','.join(map(str, of_a))}|{','.join(map(str, of_b))}")
+                groups.append(f"{','.join([text_of[i] for i in of_a])}|{','.join([text_of[i] for i in of_b])}")
                 if len(of_a) * len(of_b) <= LONG_GROUP:
                     links += [one * n_b + two for one in of_a for two in of_b]
                 else:
@@ -240,36 +250,33 @@ def alignment(docs: DataFrame, byte_bpe_json: str, piece_model: bytes, frequent:
     table, least = most_frequent(counts, frequent)
     known = spark.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("pair", "docs", "best")))
 
-    def looked_up(batch: pd.DataFrame) -> tuple:
-        """The batch's pairs with their rows and numbers, and each one's place among the frequent ones or -1."""
-        pairs, times = (np.frombuffer(b"".join(batch[c]), np.int64) for c in ("pairs", "times"))
-        owner = np.repeat(np.arange(len(batch)), [len(p) // 8 for p in batch["pairs"]])
-        place = np.searchsorted(known.value[0], pairs)
-        place[place == len(known.value[0])] = 0
-        found = known.value[0][place] == pairs if len(known.value[0]) else np.zeros(len(pairs), bool)
-        return pairs, times, owner, np.where(found, place, -1)
-
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rate the frequent pairs of each row, and leave it the others."""
+        frequent, docs, best = known.value
         for batch in batches:
-            _, times, owner, place = looked_up(batch)
-            times, owner, place = times[place >= 0], owner[place >= 0], place[place >= 0]
-            best, total = np.zeros((2, len(batch)), np.int64)
-            np.add.at(best, owner, times * known.value[2][place])
-            np.add.at(total, owner, times * known.value[1][place])
-            yield batch.drop(columns=["pairs", "times"]).assign(n_best=best, count_sum=total)
+            pairs, times = (np.frombuffer(b"".join(batch[c]), np.int64) for c in ("pairs", "times"))
+            ends = np.cumsum([0, *map(len, batch["pairs"])]) // 8
+            place = np.minimum(np.searchsorted(frequent, pairs), max(len(frequent) - 1, 0))
+            rare = frequent[place] != pairs if len(frequent) else np.ones(len(pairs), bool)
+            rated = np.where(rare, 0, times)
+            sums = (rated * (values[place] if len(frequent) else 0) for values in (best, docs))
+            n_best, count_sum = (np.diff(np.concatenate(([0], np.cumsum(s)))[ends]) for s in sums)
+            left = [[v[i:j][rare[i:j]].tobytes() for i, j in zip(ends, ends[1:])] for v in (pairs, times)]
+            yield batch.assign(pairs=left[0], times=left[1], n_best=n_best, count_sum=count_sum)
 
     def rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs, times, owner, place = looked_up(batch)
-            rare = place < 0
-            yield pd.DataFrame({"row": batch["row"].to_numpy()[owner[rare]], "pair": pairs[rare], "times": times[rare]})
+            pairs, times = (np.frombuffer(b"".join(batch[c]), np.int64) for c in ("pairs", "times"))
+            yield pd.DataFrame({"row": np.repeat(batch["row"], batch["pairs"].map(len) // 8), "pair": pairs, "times": times})
 
-    columns = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, row long"
-    rated = links.select(*[c.split()[0] for c in columns.split(", ")], "pairs", "times").mapInPandas(
+    columns = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, row long, pairs binary, times binary"
+    rated = links.select(*[c.split()[0] for c in columns.split(", ")]).mapInPandas(
         rate, columns + ", n_best long, count_sum long"
     )
+    rated = saved(rated, "rated")
     others = (
-        links.select("row", "pairs", "times")
+        rated.where(F.octet_length("pairs") > 0)
+        .select("row", "pairs", "times")
         .mapInPandas(rest, "row long, pair long, times long")
         .join(counts.where(F.col("docs") < least), "pair")
         .groupBy("row")
