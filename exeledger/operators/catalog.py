@@ -112,14 +112,14 @@ def append_new(spark: SparkSession, staged: DataFrame, location: str) -> int:
     """Insert staged rows whose path the catalog at `location` lacks; return how many.
 
     The rows to insert are saved before the append, so the append cannot feed
-    back into the anti-join that chose them. One writer at a time.
+    back into the anti-join that chose them. A small table of staged rows is sent to the
+    catalog's files, which then aren't shuffled. One writer at a time.
     """
     from ..session import cut_lineage
 
     catalog = create_catalog(spark, location)
-    fresh = new_urls(
-        staged.dropDuplicates(["path"]).withColumnRenamed("path", "url"), catalog
-    ).withColumnRenamed("url", "path")
+    held = catalog.select("path").join(staged.select("path"), "path", "left_semi")
+    fresh = staged.dropDuplicates(["path"]).join(held, "path", "left_anti")
     numbered = cut_lineage(assign_ids(fresh, max_id(catalog)).select(*CATALOG_COLUMNS))
     count = numbered.count()
     if count:

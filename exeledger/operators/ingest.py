@@ -117,7 +117,7 @@ def route_outcomes(
         key=strip_base(F.col("url"), base_url),
         key_name="path",
     )
-    return _routed(paths, _known_paths(catalog, base_url), downloads, base_url)
+    return _routed(paths, _known_paths(paths, catalog, base_url), downloads, base_url)
 
 
 def download_outcomes(
@@ -130,16 +130,21 @@ def download_outcomes(
     requests, how often the site was asked for the file. Save the result: every action on it
     downloads again.
     """
-    known = _known_paths(catalog, base_url)
+    known = _known_paths(paths, catalog, base_url)
     wanted = paths.where(is_valid_path(F.col("path"))).join(known, "path", "left_anti")
     urls = wanted.select(full_url(F.col("path"), base_url).alias("url"))
     facts = fetch_facts(urls, base_url=base_url, **download)
     return _routed(paths, known, facts.withColumn("path", strip_base(F.col("url"), base_url)), base_url)
 
 
-def _known_paths(catalog: DataFrame, base_url: str) -> DataFrame:
-    paths = catalog.select(strip_base(F.col("path"), base_url).alias("path"))
-    return paths.where(F.col("path").isNotNull()).dropDuplicates(["path"]).withColumn("__known", F.lit(True))
+def _known_paths(paths: DataFrame, catalog: DataFrame, base_url: str) -> DataFrame:
+    """Those of `paths` that the catalog holds.
+
+    Spark sends a small table of paths to the catalog's files, so a micro-batch doesn't shuffle the catalog.
+    """
+    stored = catalog.select(strip_base(F.col("path"), base_url).alias("path"))
+    known = stored.join(paths.select("path"), "path", "left_semi")
+    return known.dropDuplicates(["path"]).withColumn("__known", F.lit(True))
 
 
 def _routed(paths: DataFrame, known: DataFrame, downloads: DataFrame, base_url: str) -> DataFrame:

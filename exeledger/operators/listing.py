@@ -8,7 +8,7 @@ window over a whole class: every later step filters or joins on ``pos``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.paths import malicious_label
@@ -93,6 +93,30 @@ def _main_index_fetches(pages: DataFrame, base_url: str) -> DataFrame:
     )
 
 
+def main_listings(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Every usable fetch of a class's main index page: listing, fetched_at, page_id and paths, an array."""
+    mains = _main_index_fetches(pages, base_url)
+    return _non_empty_hrefs(mains, keep=("listing", "fetched_at", "page_id")).select(
+        "listing", "fetched_at", "page_id", F.slice("links", F.lit(NAVIGATION_LINKS + 1), F.size("links")).alias("paths")
+    )
+
+
+def listed_times(listings: DataFrame, sightings: DataFrame) -> DataFrame:
+    """When each path was first listed and when it was gone: listing, path, first_listed_at, gone_at.
+
+    `listings` holds every fetch (listing, fetched_at, page_id), and `sightings` the first and last of
+    them, as structs, that list a path, in any number of rows. A path of the latest fetch is not gone.
+    """
+    spans = sightings.groupBy("listing", "path").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    fetches = Window.partitionBy("listing").orderBy("fetched_at", "page_id")
+    ends = listings.distinct().select(
+        "listing", F.struct("fetched_at", "page_id").alias("last"), F.lead("fetched_at").over(fetches).alias("gone_at")
+    )
+    return spans.join(ends, ["listing", "last"]).select(
+        "listing", "path", F.col("first.fetched_at").alias("first_listed_at"), "gone_at"
+    )
+
+
 def latest_main_pages(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """The latest fetch of each class's main index page (any status).
 

@@ -130,10 +130,23 @@ def identical_content_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.identical_content_urls(_t(spark, data_dir, "fetch_log"))
 
 
+def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _t(spark, data_dir, "fetch_log", "url", "fetched_at", "fetch_id", "rel_path", "http_status", "content")
+
+
 def imported_dll_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clean and malicious files use each imported DLL."""
-    log = _t(spark, data_dir, "fetch_log", "url", "fetched_at", "fetch_id", "rel_path", "http_status", "content")
-    return reports.imported_dll_labels(log)
+    return reports.imported_dll_labels(_downloads(spark, data_dir))
+
+
+def import_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of files that import exactly the same functions, with how many are clean and malicious."""
+    return reports.import_families(_downloads(spark, data_dir))
+
+
+def section_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How random the bytes of each section of every downloaded image are."""
+    return reports.section_entropy(_downloads(spark, data_dir))
 
 
 def machine_code_mix(spark: SparkSession, data_dir: str) -> DataFrame:

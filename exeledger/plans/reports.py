@@ -7,13 +7,17 @@ partition. Top-k reports keep only the k rows they report.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ..functions.paths import is_valid_path, malicious_label, strip_base, unsafe_reason
 from ..operators.downloads import body_facts, latest_attempts
 from ..operators.ingest import metadata_records
-from ..operators.pe_arrow import with_imported_dlls
+from ..operators.pe_arrow import imported_dlls, with_body_value
+from ..operators.pe_details import SECTIONS, import_hash, section_entropies
 from ..schemas import MACHINE_AMD64, MACHINE_I386
 
 MAX_SIGNED_INT32 = 2**31 - 1
@@ -294,22 +298,57 @@ def stale_catalog_rows(catalog: DataFrame, fetch_log: DataFrame) -> DataFrame:
     ).select("id", "path", "http_status", "error", "fetched_at")
 
 
-def imported_dll_labels(fetch_log: DataFrame) -> DataFrame:
-    """Per imported DLL, how many clean and malicious files use it: dll, clean, malicious.
+def _latest_values(fetch_log: DataFrame, kind: str, read: Callable[[bytes | None], object]) -> DataFrame:
+    """What `read` makes of each URL's latest body: url, malicious_type, value (of type `kind`).
 
-    Counts each URL whose latest attempt returned a valid image, of any machine. Names are read next to
-    the scan, so bodies don't move.
+    URLs whose latest attempt failed, or gives no value, are left out. Bodies are read next to the scan, so
+    only values move.
     """
+    kind = DataType.fromDDL(kind)
     keys = ("url", "fetched_at", "fetch_id", "rel_path")
     ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
-    read = with_imported_dlls(fetch_log.where(ok).select(*keys, "content"))
-    failed = fetch_log.where(~ok).select(*keys, F.lit(None).cast("array<string>").alias("dlls"))
-    latest = read.unionByName(failed).groupBy("url").agg(
-        F.max(F.struct("fetched_at", "fetch_id", "rel_path", "dlls")).alias("l")
-    )
-    malicious = malicious_label(F.col("rel_path")) == "malicious"
+    values = with_body_value(fetch_log.where(ok).select(*keys, "content"), "value", kind, read)
+    failed = fetch_log.where(~ok).select(*keys, F.lit(None).cast(kind).alias("value"))
+    latest = F.max_by(F.struct("rel_path", "value"), F.struct("fetched_at", "fetch_id")).alias("l")
     return (
-        latest.select("l.rel_path", F.explode("l.dlls").alias("dll"))
-        .groupBy("dll")
-        .agg(F.count_if(~malicious).alias("clean"), F.count_if(malicious).alias("malicious"))
+        values.unionByName(failed)
+        .groupBy("url")
+        .agg(latest)
+        .where(F.col("l.value").isNotNull())
+        .select("url", malicious_label(F.col("l.rel_path")).alias("malicious_type"), "l.value")
+    )
+
+
+def _per_label() -> tuple:
+    malicious = F.col("malicious_type") == "malicious"
+    return F.count_if(~malicious).alias("clean"), F.count_if(malicious).alias("malicious")
+
+
+def imported_dll_labels(fetch_log: DataFrame) -> DataFrame:
+    """Per imported DLL, how many clean and malicious files use it: dll, clean, malicious.
+
+    Counts each URL whose latest attempt returned a valid image, of any machine.
+    """
+    files = _latest_values(fetch_log, "array<string>", imported_dlls)
+    return files.select("malicious_type", F.explode("value").alias("dll")).groupBy("dll").agg(*_per_label())
+
+
+def import_families(fetch_log: DataFrame) -> DataFrame:
+    """Files that import exactly the same functions in the same order: import_hash, clean, malicious, first_url.
+
+    Clean-labelled files in a family of malicious ones are worth a review. Files without imported
+    functions belong to no family.
+    """
+    files = _latest_values(fetch_log, "string", import_hash)
+    return files.groupBy(F.col("value").alias("import_hash")).agg(*_per_label(), F.min("url").alias("first_url"))
+
+
+def section_entropy(fetch_log: DataFrame) -> DataFrame:
+    """How random the bytes of each section of every image are, as packed or encrypted code is.
+
+    Columns: url, section, executable, n_bytes, entropy (0 to 8 bits), malicious_type.
+    """
+    files = _latest_values(fetch_log, SECTIONS, section_entropies)
+    return files.select("url", "malicious_type", F.inline("value")).select(
+        "url", "section", "executable", "n_bytes", "entropy", "malicious_type"
     )
