@@ -2,8 +2,9 @@
 
 A page is cut into blocks at block-level tags. First, containers that name their role (menus,
 footers, adverts, articles) decide their blocks, unless they wrap most of the page, and of the rest
-those with enough text tell by their share of links and of function words. Then blocks too short or unclear to tell take the
-label of the nearest decided neighbour.
+those with enough text tell by their share of links and of function words. Then blocks too short or unclear
+to tell take the label of the nearest decided neighbour. Names come first because notices and comments read
+like articles.
 """
 
 from __future__ import annotations
@@ -45,6 +46,9 @@ FUNCTION_WORDS = frozenset(
     "als auf das dem den der die ein eine ist mit nicht sich und von zu im für "
     "al como con del el es las lo los más no para por se su una y".split()
 )
+#: How a line about rights begins, which stands below an article.
+RIGHTS = re.compile(r"©|\(c\) |copyright\b", re.I)
+LETTERS = re.compile(r"[^\W\d_]+")
 LONG_BLOCK = 70
 MIN_FUNCTION_WORDS = 0.15
 MAX_LINKS = 0.5
@@ -155,11 +159,11 @@ def judged(block: Block) -> bool | None:
     """Main text or not, as far as the block alone tells."""
     if block.role is not None:
         return block.role
-    if block.linked > MAX_LINKS * len(block.text):
+    if block.linked > MAX_LINKS * len(block.text) or RIGHTS.match(block.text):
         return False
     if len(block.text) < LONG_BLOCK:
         return None
-    words = [w.strip(".,;:!?\"'()").lower() for w in block.text.split()]
+    words = LETTERS.findall(block.text.lower())
     return True if sum(w in FUNCTION_WORDS for w in words) >= MIN_FUNCTION_WORDS * len(words) else None
 
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 8192
@@ -41,20 +41,23 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = B
     Both inputs hold `id` and `parts` (whole numbers as doubles). A candidate with the query's
     own id takes no part. Ties go to the smaller id; with fewer than `k` candidates all are
     returned. Repeated candidate rows each count; a repeated query row counts once. Missing
-    trailing components count as 0. Empty inputs give no rows.
+    trailing components count as 0. Empty inputs give no rows. `candidates` must come from files, or
+    in another order that a repeated task keeps.
     """
     queries = queries.dropDuplicates(["id", "parts"])
     query_blocks = max(1, -(-queries.count() // block_rows))
     candidate_blocks = max(1, -(-candidates.count() // block_rows))
 
-    def dealt(df: DataFrame, own: int, other: int) -> DataFrame:
-        # Deal rows in turn, so that a repeated id fills no block, and copy each to every partner block.
-        block = F.monotonically_increasing_id() % own
+    def dealt(df: DataFrame, turn: Column, own: int, other: int) -> DataFrame:
+        # Copy each row to every partner block.
+        block = F.pmod(turn, F.lit(own))
         partner = F.explode(F.sequence(F.lit(0), F.lit(other - 1)))
         return df.select("id", "parts", block.alias("own"), partner.alias("other"))
 
-    left = dealt(queries, query_blocks, candidate_blocks).withColumnsRenamed({"own": "q", "other": "c"})
-    right = dealt(candidates, candidate_blocks, query_blocks).withColumnsRenamed({"own": "c", "other": "q"})
+    # Distinct queries come out of a shuffle in any order, so a hash deals them. Candidates, which may repeat, are dealt in turn.
+    left = dealt(queries, F.xxhash64("id", "parts"), query_blocks, candidate_blocks)
+    right = dealt(candidates, F.monotonically_increasing_id(), candidate_blocks, query_blocks)
+    left, right = left.withColumnsRenamed({"own": "q", "other": "c"}), right.withColumnsRenamed({"own": "c", "other": "q"})
     found = left.groupBy("q", "c").cogroup(right.groupBy("q", "c")).applyInPandas(
         lambda a, b: _search_block(a, b, k), FOUND
     )

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from html import unescape
 
 from exeledger.llm.page_text import extracted, main_text
@@ -52,3 +53,17 @@ def test_articles_of_whole_pages(spark, sf001):
         plain = re.sub("<[^>]*>", "", re.sub(r"<(/?p|/?h1|br)\b[^>]*>", " ", article))
         assert r["text"] == " ".join(unescape(plain).split()) and r["n_chars"] == len(r["text"])
     assert extracted(pages.limit(0)).count() == 0
+
+
+def test_pages_whose_elements_have_no_names(spark, sf001):
+    """With every name of a part removed, text, length and links still find nearly the same words."""
+    words = lost = surplus = same = 0
+    pages = [r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").select("html").collect()]
+    for html in pages:
+        bare = re.sub(r"<(/?)(?:article|main|nav|header|footer|aside|form|section|menu)\b", r"<\1div", html, flags=re.I)
+        bare = re.sub(r"\s(?:class|id|role)\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)", "", bare)
+        with_names, without = main_text(html), main_text(bare)
+        a, b = Counter(with_names.split()), Counter(without.split())
+        words, lost, surplus = words + a.total(), lost + (a - b).total(), surplus + (b - a).total()
+        same += with_names == without
+    assert lost < 0.01 * words and surplus < 0.01 * words and same > len(pages) / 2
