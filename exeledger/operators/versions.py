@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import saved
 from .pe import architecture, inspect_pe
 
 HOUR_MICROS = 3_600_000_000
@@ -36,7 +37,7 @@ def file_versions(fetch_log: DataFrame) -> DataFrame:
     """One row per URL and version: url, version (from 1), first_at, last_at, downloads, n_bytes and the image's facts.
 
     Failed attempts don't end a version; content that comes back after other content is a new one. The facts
-    are null for content that is not a PE image.
+    are null for content that is not a PE image. The runs found within hours are saved, so bodies are read once.
     """
     hour = F.floor(F.unix_micros("fetched_at") / HOUR_MICROS)
     downloads = _digests(fetch_log).withColumn("hour", hour)
@@ -54,6 +55,7 @@ def file_versions(fetch_log: DataFrame) -> DataFrame:
             F.first(F.struct("digest", *_FACTS)).alias("content"),
         )
     )
+    runs = saved(runs, "content-runs")
     by_hour = Window.partitionBy("url").orderBy("hour")
     goes_on = F.coalesce(F.lag("last").over(by_hour) == F.col("first"), F.lit(False)).cast("long")
     earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
