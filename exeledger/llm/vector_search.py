@@ -49,8 +49,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = B
     candidate_blocks = max(1, -(-candidates.count() // block_rows))
 
     def dealt(df: DataFrame, turn: Column, own: int, other: int) -> DataFrame:
-        # Copy each row to every partner block.
-        block = F.pmod(turn, F.lit(own))
+        # Copy each row to every partner block. Both numbers have one type, as equal ones of two types hash apart.
+        block = F.pmod(turn, F.lit(own)).cast("int")
         partner = F.explode(F.sequence(F.lit(0), F.lit(other - 1)))
         return df.select("id", "parts", block.alias("own"), partner.alias("other"))
 

@@ -21,3 +21,13 @@ def make_docs(spark):
 @pytest.fixture(scope="session")
 def odd_texts():
     return [None, "", " \n\t ", "One", "***", "\x00 \x1c", "Ünïcode ΣΑΣ 日本語", "word " * 30_000, "x" * 200_000]
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keeps small shuffles apart in all their partitions, as large ones are."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)

@@ -28,6 +28,12 @@ def test_equals_brute_force_over_many_blocks(spark):
     assert got == brute(rows, 5)
 
 
+def test_blocks_meet_when_dealt_over_many_tasks(spark, uncoalesced):
+    rng = random.Random(3)
+    rows = [(i, [rng.gauss(0, 0.2) for _ in range(8)]) for i in range(200)]
+    assert searched(spark, [(*r, "x") for r in rows], 5, 20) == brute(rows, 5)
+
+
 def test_huge_components_stay_exact(spark):
     rows = [(i, [2.0**18 + i, -(2.0**17) * i, 1.0]) for i in range(12)]
     assert searched(spark, [(*r, "x") for r in rows], 3, 4) == brute(rows, 3)
