@@ -52,7 +52,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = BL
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, partners: int) -> DataFrame:
         """Each row in the block that it always falls into, once for every block it has to meet."""
-        block = F.pmod(F.xxhash64("id", "parts"), F.lit(blocks))
+        # Both numbers have one type, as equal ones of two types hash apart.
+        block = F.pmod(F.xxhash64("id", "parts"), F.lit(blocks)).cast("int")
         return df.select("id", "parts", block.alias(own), F.explode(F.sequence(F.lit(0), F.lit(partners - 1))).alias(other))
 
     left = dealt(queries, "q", query_blocks, "v", vector_blocks).groupBy("q", "v")

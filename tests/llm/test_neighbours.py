@@ -40,6 +40,12 @@ def test_equals_a_plain_search_over_many_blocks(spark):
     assert searched(spark, rows, 7, 100) == plain(rows, 7)
 
 
+def test_blocks_meet_when_dealt_over_many_tasks(spark, uncoalesced):
+    rng = random.Random(3)
+    rows = [(i, [rng.gauss(0, 0.2) for _ in range(8)]) for i in range(200)]
+    assert searched(spark, rows, 5, 20) == plain(rows, 5)
+
+
 def test_few_or_no_rows(spark):
     assert searched(spark, [(0, [1.0]), (1, [2.0])], 5, 64) == [(0, 1, 1, 2.0)]
     assert searched(spark, [(0, [1.0])], 5, 64) == []
