@@ -106,30 +106,32 @@ def trained(docs: DataFrame, ratings: DataFrame, rows: int = TRAINING_ROWS) -> G
         with_one_text(docs, sample)
         .select("text", F.col("grade").cast("int").alias("grade"))
         .mapInPandas(features, "grade int, buckets binary")
-        .collect()
     )
     # Copies of one text are one piece of evidence; of contradicting grades the lowest counts.
-    texts = dict(sorted(((bytes(r["buckets"]), r["grade"]) for r in found), reverse=True))
+    texts = dict(sorted(((bytes(r["buckets"]), r["grade"]) for r in found.collect()), reverse=True))
     return fitted([np.frombuffer(b, "<u4") for b in texts], np.array([*texts.values()], int))
 
 
 def fitted(texts: list[np.ndarray], grades: np.ndarray) -> GradeModel:
-    """Fit shared weights and ordered thresholds to the feature buckets of graded texts."""
+    """Fit shared weights and ordered thresholds to the distinct feature buckets of graded texts."""
     levels = np.arange(1, grades.max(initial=0) + 1)
     if not len(levels) or (grades == grades[0]).all():
         return GradeModel(np.zeros(BUCKETS), np.empty(0))
     order = np.random.default_rng(0).permutation(len(texts))
     held, train = order[: len(order) // 5], order[len(order) // 5 :]
-    row = np.repeat(np.arange(len(train)), [len(texts[i]) for i in train])
-    column = np.concatenate([texts[i] for i in train]).astype(np.int64)
     graded = grades[train]
 
     # Words seen by chance in a few good or bad texts say nothing; only telling features get a weight.
-    seen = np.bincount(column, minlength=BUCKETS)
-    total = np.bincount(column, graded[row], minlength=BUCKETS)
+    # Texts are counted one by one, as all their features at once take much memory.
+    seen, total = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS)
+    for i in train:
+        seen[texts[i]] += 1
+        total[texts[i]] += grades[i]
     evidence = np.abs(total - seen * graded.mean()) / np.sqrt(np.maximum(seen, 1)) / max(graded.std(), 1e-9)
-    telling = (evidence >= MIN_EVIDENCE)[column]
-    row, column = row[telling], column[telling]
+    telling = evidence >= MIN_EVIDENCE
+    kept = [texts[i][telling[texts[i]]] for i in train]
+    row = np.repeat(np.arange(len(train)), [len(t) for t in kept])
+    column = np.concatenate(kept).astype(np.int64)
 
     reached = graded[:, None] >= levels
     weights = np.zeros(BUCKETS)

@@ -1,5 +1,8 @@
 """Held-out accuracy of the trained models, and what they say of odd texts."""
 
+import tracemalloc
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from exeledger.llm import language, quality
@@ -42,3 +45,16 @@ def test_copies_of_one_text_do_not_crowd_out_a_language(spark):
     model = language.trained(docs, rows_per_language=50)
     assert model.predict("the cat sat with the dogs")[0] == "en"
     assert model.predict("die katze lag bei den hunden")[0] == "de"
+
+
+def test_training_takes_little_more_memory_than_its_texts():
+    # Made-up features: the grade decides on a few, the others are chance.
+    rng = np.random.default_rng(0)
+    grades = rng.integers(0, 3, 8000)
+    texts = [np.unique(np.append(rng.integers(1000, quality.BUCKETS, 400), g)).astype("<u4") for g in grades]
+    tracemalloc.start()
+    model = quality.fitted(texts, grades)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(np.flatnonzero(model.weights)) >= {0, 2}
+    assert peak < 2 * sum(t.nbytes for t in texts)
