@@ -21,9 +21,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exeledger.llm.linking import connected, marked, possibly_in
+from exeledger.llm.linking import connected
 from exeledger.llm.near_duplicates import document_key, without_repeated_rows
 from exeledger.llm.words import let, list_words
+from exeledger.operators.membership import marked, possibly_in
 from exeledger.session import saved
 
 EDITS = 1

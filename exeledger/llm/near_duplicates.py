@@ -19,8 +19,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exeledger.llm.linking import components, possibly_in
+from exeledger.llm.linking import components
 from exeledger.llm.words import WORD, mix, shingle_hashes, word_hashes
+from exeledger.operators.membership import possibly_in
 from exeledger.session import saved
 
 REGISTERS = 512

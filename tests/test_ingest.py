@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from exeledger.operators import catalog as cat
+from exeledger.operators import ingest
 from exeledger.plans import jobs, pipeline
 from exeledger.sources.tables import read_table
 
@@ -76,3 +77,21 @@ def test_process_first_files_takes_half_per_class(spark, sf001):
     assert rows.select("path").distinct().count() == rows.count()
     known = read_table(spark, sf001, "files_metadata", "path")
     assert rows.join(known, "path", "left_semi").count() == 0
+
+
+def test_bodies_are_not_shuffled_to_find_the_attempts_of_a_batch(spark, sf001):
+    log = read_table(spark, sf001, "fetch_log")
+    tasks = ingest.task_path_counts(read_table(spark, sf001, "task_queue", "path").limit(50))
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        attempts = ingest.attempts_for(tasks, log)
+        assert "SortMergeJoin" not in attempts._jdf.queryExecution().executedPlan().toString()
+        urls = tasks.where("length(path) > 1").select(ingest.full_url(F.col("path")).alias("url"))
+        exact = log.join(urls, "url", "left_semi").select("fetch_id")
+        found = attempts.select("fetch_id")
+        assert exact.exceptAll(found).count() == 0
+        assert found.count() <= exact.count() + 5 < log.count()
+    finally:
+        spark.conf.set(name, before)
