@@ -1,9 +1,13 @@
 """Manifests and task files keep every path exactly as written."""
 
+import os
 import uuid
 
+from pyspark.sql import functions as F
+
 from exeledger.operators import manifests
 from exeledger.plans import jobs
+from exeledger.sources import tasks
 
 # Made-up manifest bodies with awkward line ends and characters.
 BODIES = [
@@ -44,3 +48,27 @@ def test_awkward_paths_round_trip(spark, scratch):
     write_task_files(lines, queue, "manifest_id", "line_no")
     back = jobs.roundtrip_lines(spark, queue, lines)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lines.collect()))
+
+
+def test_many_task_files_share_few_folders(spark, scratch):
+    lines = spark.range(3000).select((F.col("id") % 1500).alias("batch"), "id", F.concat(F.lit("/0/"), "id").alias("path"))
+    queue = f"{scratch}/queue-{uuid.uuid4().hex[:8]}"
+    assert tasks.write_task_batch(lines, queue, "batch", "id") == 3000
+    folders = [files for _, _, files in os.walk(queue) if files]
+    assert sum(map(len, folders)) == 1500 and len(folders) < 20
+    back = tasks.read_task_files(spark, queue)
+    assert back.select("task_file").distinct().count() == 1500
+    assert sorted(r.path for r in back.collect()) == sorted(f"/0/{i}" for i in range(3000))
+
+
+def test_task_files_are_the_same_bytes_by_either_writer(spark, scratch):
+    # Made-up paths with awkward characters.
+    rows = [("a", 'x,"y'), ("a", None), ("a", ""), ("a", ' é\\" \r'), ("b/:%=", "c\nd"), (None, "q")]
+    files = spark.createDataFrame(rows, "file string, path string").coalesce(1)
+    written = []
+    for write in (tasks._write_by_spark, tasks._write_by_task):
+        folder = f"{scratch}/files-{uuid.uuid4().hex[:8]}"
+        assert write(files, folder, "name") == len(rows)
+        found = [os.path.join(where, f) for where, _, names in os.walk(folder) for f in names if f.endswith(".csv")]
+        written.append(sorted(open(f, "rb").read() for f in found))
+    assert written[0] == written[1] and len(written[0]) == 3
