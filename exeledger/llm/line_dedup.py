@@ -5,10 +5,12 @@ edits of characters apart, or if at most a tenth of their words were changed, ad
 
 Two lines at most `edits` edits apart share one of `edits` + 1 segments at nearly the same place, so
 each line is filed under hashes of its segments, by length, and of the substrings that could be a
-segment of a line as long or shorter. The same holds for words, each coded as one character. Many
-edits would need too many segments, but lines of many words share a run of them wherever it stands,
-so they are filed under hashes of short runs. Lines that meet are verified by an edit distance limited
-to the band of allowed edits. The first line of each group stays. Only DataFrame functions are used.
+segment of a line as long or shorter. The same holds for words. Many edits would need too many
+segments, so longer lines are filed under their longest phrases, one more than words may differ. A phrase
+begins and ends at words with certain first letters. Lines with too few phrases are filed under segments
+or short runs of words. Lines that meet are verified by an edit distance limited to the band of allowed
+edits, for words with each coded as a character. The first line of each group stays. Only DataFrame
+functions are used.
 
 Short lines are compared as a whole, and only those found in many documents count as repeats.
 
@@ -18,6 +20,10 @@ line, and the text only of lines that share a hash with another.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,22 +51,29 @@ MANY_EDITS = 4
 COMMON_RUN = 8
 #: Of the runs of so many words, the one of least hash among neighbours stands for all in `COMMON_RUN` words.
 RUN = 4
+#: First letters of words that begin a phrase, and of those that end it; all other words can only stand inside.
+OPENING, CLOSING = "ceikmosuwyа-м", "bdfghjlnprtvн-я"
+#: A phrase depends on its own words and shares none with another, so an edited word changes one at most. (The
+#: first word of a line opens none, but without it the next one doesn't either.)
+PHRASE = rf" [{OPENING}][^ ]*+(?: [^ {OPENING}{CLOSING}][^ ]*+)*+ [{CLOSING}][^ ]*+"
+#: So many phrases at most are too common to compare the lines that share them.
+COMMON_PHRASES = 1000
 
 
-def segment_hashes(line: Column, edits: int) -> Column:
+def segment_hashes(line: Column, edits: int, size: Callable = F.length, cut: Callable = F.substring) -> Column:
     """Hashes under which `line` meets every line at most `edits` edits away.
 
     For a partner `shorter` characters shorter, segment `i` can only be shifted by as many places
-    as there are edits before it, and by the difference less the edits after it.
+    as there are edits before it, and by the difference less the edits after it. With the `size` and
+    `cut` of arrays, a line is an array of words.
     """
     parts, hashes = edits + 1, []
     for shorter in range(parts):
-        size = F.length(line) - shorter
+        length = size(line) - shorter
         for i in range(parts):
-            begin, end = (F.floor(size * n / parts).cast("int") for n in (i, i + 1))
+            begin, end = (F.floor(length * n / parts).cast("int") for n in (i, i + 1))
             for shift in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1):
-                piece = F.substring(line, begin + shift + 1, end - begin)
-                hashes.append(F.xxhash64(size, F.lit(i), piece))
+                hashes.append(F.xxhash64(length, F.lit(i), cut(line, begin + shift + 1, end - begin)))
     return F.array_distinct(F.array(*hashes))
 
 
@@ -78,25 +91,62 @@ def word_edits(size: Column) -> Column:
     return F.floor(size / WORDS_PER_EDIT).cast("int")
 
 
-def line_hashes(line: Column, edits: int) -> Column:
-    """Hashes under which `line` meets every line that nearly repeats it."""
+def _has_few_words(size: Column, edits: int) -> Column:
+    """Whether edits of characters matter: each changes two words at most, so with more words they are allowed anyway."""
+    return size < 2 * edits * WORDS_PER_EDIT + 2 * edits
+
+
+def line_hashes(line: Column, edits: int, common: Sequence[int] = ()) -> Column:
+    """Hashes under which `line` meets every line that nearly repeats it.
+
+    Lines of few words meet by segments. Longer ones that differ by some edits of words differ in as many phrases
+    at most. So if one has more phrases, they share one, and the first that they share, in an order that is
+    the same for all lines, comes after no more than these. Lines with too few phrases also meet by segments
+    or runs of words. Phrases in `common` don't count, so that they don't bring together unlike lines.
+    """
+    none = F.array().cast("array<long>")
 
-    def by_count(words: Column) -> Column:
-        size, none = F.size(words), F.array().cast("array<long>")
+    def by_size(words: Column) -> Column:
+        size, changed = F.size(words), word_edits(F.size(words))
+        by_character = F.when(_has_few_words(size, edits), segment_hashes(line, edits)).otherwise(none)
+        phrases = F.when(changed > 1, _phrases(F.array_join(words, " "), common)).otherwise(none)
 
-        def by_word(changed: int) -> Column:
+        def by_phrase(found: Column) -> Column:
+            # A line of so many words may also have to meet one that is too short for phrases.
+            more = (changed > 0) & ((F.size(found) <= changed) | (size <= 2 * WORDS_PER_EDIT))
+            return F.concat(F.slice(found, 1, changed + 1), F.when(more, by_word(words)).otherwise(none))
+
+        return F.concat(by_character, let(phrases, by_phrase))
+
+    def by_word(words: Column) -> Column:
+        size, segments = F.size(words), []
+        for changed in range(1, MANY_EDITS):
             # The longer line of a pair may have as many words more as there are edits.
             fits = size.between(WORDS_PER_EDIT * changed, WORDS_PER_EDIT * (changed + 1) - 1 + changed)
-            coded = F.decode(coded_words(words), "UTF-32")
-            return F.when(fits, let(coded, lambda text: segment_hashes(text, changed))).otherwise(none)
-
-        # With this many words, edits of characters are edits of words: each changes two at most.
-        few = size < 2 * edits * WORDS_PER_EDIT + 2 * edits
-        by_character = F.when(few, segment_hashes(line, edits)).otherwise(none)
+            segments.append(F.when(fits, segment_hashes(words, changed, F.size, F.slice)).otherwise(none))
         by_run = F.when(size >= WORDS_PER_EDIT * MANY_EDITS, let(_runs(words), _least_of_neighbours)).otherwise(none)
-        return F.concat(by_character, *map(by_word, range(1, MANY_EDITS)), by_run)
+        return F.concat(*segments, by_run)
+
+    uneven = reduce(or_, (F.contains(line, F.lit(space)) for space in ("  ", "\t", "\v", "\f", "\r")))
+    return F.array_distinct(let(F.when(uneven, list_words(line)).otherwise(F.split(line, " ")), by_size))
 
-    return F.array_distinct(let(list_words(line), by_count))
+
+def _phrases(text: Column, common: Sequence[int] = ()) -> Column:
+    """Hashes of the distinct phrases of a text with single spaces, the longest first, as they are the rarest."""
+
+    def ranked(phrase: Column) -> Column:
+        length = F.least(F.length(phrase), F.lit(127)).cast("long")
+        return F.shiftrightunsigned(F.xxhash64(phrase), 8) - F.shiftleft(length, 56)
+
+    hashes = F.transform(F.regexp_extract_all(text, F.lit(PHRASE), F.lit(0)), ranked)
+    return F.sort_array(F.array_distinct(F.filter(hashes, lambda h: ~h.isin(*common)) if common else hashes))
+
+
+def _common_phrases(lines: DataFrame) -> list[int]:
+    """The most common phrases, judged by every 50th line. Which they are changes how fast lines are compared, not the result."""
+    some = lines.where(F.pmod("id", F.lit(50)) == 0).select(F.explode(_phrases(F.col("line"))).alias("phrase"))
+    often = some.groupBy("phrase").count().where("count >= 10").orderBy(F.desc("count"), "phrase").limit(COMMON_PHRASES)
+    return [row["phrase"] for row in often.collect()]
 
 
 def _runs(words: Column) -> Column:
@@ -169,12 +219,12 @@ def repeated_lines(
     texts: list[DataFrame] = []
 
     def sketched(crowded: DataFrame) -> DataFrame:
-        ids = crowded.select("id").distinct()
-        texts.append(saved(possibly_in(heads, "id", ids).dropDuplicates(["id"]).join(ids, "id"), "texts"))
-        return crowded.join(_sketches(texts[0], edits), "id").select("bucket", "id", "bits", "apart")
+        # Written where they are read; a few lines are there twice, and a few that aren't needed.
+        texts.append(saved(possibly_in(heads, "id", crowded), "texts"))
+        return crowded.join(_sketches(texts[0], edits).dropDuplicates(["id"]), "id").select("bucket", "id", "bits", "size", "apart")
 
     groups = connected(
-        once.select(F.explode(line_hashes(F.col("line"), edits)).alias("bucket"), "id"),
+        once.select(F.explode(line_hashes(F.col("line"), edits, _common_phrases(long))).alias("bucket"), "id"),
         sketched,
         lambda pairs: _similar(pairs, texts[0], edits),
     )
@@ -192,28 +242,30 @@ def repeated_lines(
 
 
 def _sketches(texts: DataFrame, edits: int) -> DataFrame:
-    """Of each line the bits of its words, and how many may differ from those of a line that nearly repeats it."""
-    line = F.col("line")
+    """Of each line its number of words, their bits, and how many may differ from those of a line that nearly repeats it."""
+    size = F.size(list_words(F.col("line")))
     # A changed word flips two bits.
-    apart = F.greatest(F.lit(BITS_PER_EDIT * edits), 2 * word_edits(F.size(list_words(line))))
-    return texts.select("id", word_bits(line).alias("bits"), apart.alias("apart"))
+    apart = F.greatest(F.lit(BITS_PER_EDIT * edits), 2 * word_edits(size))
+    return texts.select("id", word_bits(F.col("line")).alias("bits"), size.alias("size"), apart.alias("apart"))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """Those of `pairs` that nearly repeat each other. Each line's words are coded once, however many pairs it is in."""
     pairs = saved(pairs, "pairs")
+    words = list_words(F.col("line"))
+    coded = F.decode(coded_words(words), "UTF-32").alias("coded")
+    few = F.when(_has_few_words(F.size(words), edits), F.col("line")).alias("line")
     a, b = (
-        possibly_in(texts, "id", pairs.select(F.col(i).alias("id"))).select(F.col("id").alias(i), F.col("line").alias(f"line_{i}"))
+        possibly_in(texts, "id", pairs.select(F.col(i).alias("id")))
+        .select("id", few, coded)
+        .dropDuplicates(["id"])
+        .toDF(i, f"line_{i}", f"coded_{i}")
         for i in "ab"
     )
-
-    def near(words: Column) -> Column:
-        allowed = word_edits(F.least(F.size(words["a"]), F.size(words["b"])))
-        coded = (F.decode(coded_words(words[i]), "UTF-32") for i in "ab")
-        return (allowed > 0) & (F.call_function("levenshtein", *coded, allowed) >= 0)
-
-    words = F.struct(list_words(F.col("line_a")).alias("a"), list_words(F.col("line_b")).alias("b"))
+    allowed = word_edits(F.least(F.length("coded_a"), F.length("coded_b")))
+    by_word = (allowed > 0) & (F.call_function("levenshtein", F.col("coded_a"), F.col("coded_b"), allowed) >= 0)
     by_character = F.levenshtein("line_a", "line_b", edits) >= 0
-    return pairs.join(a, "a").join(b, "b").where(by_character | let(words, near)).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(by_character | by_word).select("a", "b")
 
 
 def deduplicated(docs: DataFrame, edits: int = EDITS, **short) -> DataFrame:
@@ -222,7 +274,15 @@ def deduplicated(docs: DataFrame, edits: int = EDITS, **short) -> DataFrame:
     All other lines stay as they are. Null texts stay null. Of repeated rows, which are one document,
     one stays. Columns that begin with two underscores are reserved. Options are those of `repeated_lines`.
     """
-    repeated = repeated_lines(docs, edits, **short).withColumnsRenamed({"doc": "__doc", "places": "__places"})
+    repeated = saved(repeated_lines(docs, edits, **short), "places")
+    keyed = docs.withColumn("__key", F.xxhash64(document_key()))
+    copied = keyed.groupBy("__key").count().where("count > 1").select("__key")
+    # Only documents that have copies or lose lines have to move.
+    split = marked(keyed, "__key", copied.unionByName(repeated.select(F.xxhash64("doc").alias("__key")))).drop("__key")
+    whole = split.where("not __possible").withColumn("__places", F.lit(None).cast("array<int>"))
+    cut = without_repeated_rows(split.where("__possible")).join(
+        repeated.withColumnsRenamed({"doc": "__doc", "places": "__places"}), "__doc", "left"
+    )
     lines = F.split("text", "\n")
 
     def left_over(of: Column) -> Column:
@@ -230,12 +290,12 @@ def deduplicated(docs: DataFrame, edits: int = EDITS, **short) -> DataFrame:
         return F.array_join(F.transform(kept, lambda i: F.get(of, i)), "\n")
 
     return (
-        without_repeated_rows(docs)
-        .join(repeated, "__doc", "left")
+        cut.drop("__doc")
+        .unionByName(whole)
         .withColumns({
             "text": F.when(F.col("__places").isNull(), F.col("text")).otherwise(let(lines, left_over)),
             "__lines": F.coalesce(F.size(lines), F.lit(0)),
             "__removed": F.coalesce(F.size("__places"), F.lit(0)),
         })
-        .drop("__doc", "__places")
+        .drop("__possible", "__places")
     )

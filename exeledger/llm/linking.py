@@ -27,15 +27,17 @@ def connected(
     """Groups of items connected by similarity: id and component, the group's smallest id.
 
     `buckets` holds bucket and id, each once; most buckets hold one item and end here. For the others,
-    `sketched` adds to rows with an id bits, a 64-bit sketch of the item, and apart. Items whose
-    sketches differ in more bits than apart of either can't be similar and aren't paired. `similar`
+    `sketched` adds to rows with an id bits, a 64-bit sketch of the item, its size, and apart. Items whose
+    sketches differ in more bits than apart of either, or whose sizes differ by more than half of it, can't
+    be similar and aren't paired. `similar`
     takes pairs (a, b) and returns those that are links. Items in no link, and the smallest of each group, have
     no row.
     """
 
     def near(a: str, b: str) -> Column:
         apart = F.least(*(F.col(i.replace("bits", "apart")) for i in (a, b)))
-        return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= apart
+        longer = F.abs(F.col(a.replace("bits", "size")) - F.col(b.replace("bits", "size")))
+        return (2 * longer <= apart) & (F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= apart)
 
     bucket = Window.partitionBy("bucket")
     crowded = saved(
@@ -53,13 +55,13 @@ def connected(
             "least < most"
         )
         if turn < LEADERS:
-            item = F.struct(F.xxhash64(F.lit(turn), "id"), F.col("id").alias("id"), F.col("group").alias("group"), "bits", "apart")
+            item = F.struct(F.xxhash64(F.lit(turn), "id"), F.col("id").alias("id"), F.col("group").alias("group"), "bits", "size", "apart")
             met = mixed.withColumn("leader", F.min(item).over(bucket)).where("group != leader.group")
             met = met.where(near("bits", "leader.bits"))
             pairs = met.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
         else:
             left, right = (
-                mixed.select("bucket", F.col("id").alias(i), *(F.col(c).alias(f"{c}_{i}") for c in ("group", "bits", "apart")))
+                mixed.select("bucket", F.col("id").alias(i), *(F.col(c).alias(f"{c}_{i}") for c in ("group", "bits", "size", "apart")))
                 for i in ("a", "b")
             )
             pairs = left.join(right, "bucket").where(F.expr("group_a != group_b and a < b") & near("bits_a", "bits_b"))

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from exeledger.llm import line_dedup
 
@@ -68,6 +70,27 @@ def test_long_lines_may_differ_in_a_tenth_of_their_words(make_docs):
     assert len(want) > 15 and {(r["doc"]["doc_id"], p) for r in found for p in r["places"]} == want
 
 
+def test_long_lines_meet_by_few_hashes(spark):
+    """Made-up lines and copies with as many edits as are allowed share a hash, with or without common phrases."""
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choice("abcdefghijklmnoprstuwy") for _ in range(rng.randint(2, 9))) for _ in range(300)]
+    rows = []
+    for size in [*range(10, 60), *range(100, 200, 2)] * 4:
+        line = [rng.choice(vocabulary) for _ in range(size)]
+        other = list(line)
+        for at in rng.sample(range(size), size // 10):
+            other[at : at + rng.choice((1, 1, 1, 0))] = [rng.choice(vocabulary)]
+        rows.append((" ".join(line), rng.choice((" ", "  ", "\t")).join(other)))
+    docs = spark.createDataFrame(rows, "a string, b string")
+    common = [r[0] for r in docs.select(F.explode(line_dedup._phrases(F.col("a")))).limit(500).collect()]
+    for phrases in ((), common):
+        a, b = (line_dedup.line_hashes(F.col(i), 1, phrases) for i in "ab")
+        found = docs.select("a", F.size(a).alias("n"), F.arrays_overlap(a, b).alias("met")).collect()
+        assert all(r.met for r in found)
+        long = [r for r in found if r.a.count(" ") >= 99]
+        assert phrases or sum(r.n for r in long) < 0.2 * sum(r.a.count(" ") for r in long)
+
+
 def test_texts_keep_their_other_lines(make_docs, odd_texts):
     notice = "All rights to this made-up line are reserved"
     texts = [f"First\n{notice}\n\nmore of this text that stands here alone", f"  {notice.upper()}! \nthe last one of these lines is new", f"{notice}\nok"]
