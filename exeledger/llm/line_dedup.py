@@ -127,8 +127,13 @@ def line_hashes(line: Column, edits: int, common: Sequence[int] = ()) -> Column:
         by_run = F.when(size >= WORDS_PER_EDIT * MANY_EDITS, let(_runs(words), _least_of_neighbours)).otherwise(none)
         return F.concat(*segments, by_run)
 
+    return F.array_distinct(let(_words(line), by_size))
+
+
+def _words(line: Column) -> Column:
+    """The words of a trimmed line that isn't empty. Most have single spaces, at which they are split faster."""
     uneven = reduce(or_, (F.contains(line, F.lit(space)) for space in ("  ", "\t", "\v", "\f", "\r")))
-    return F.array_distinct(let(F.when(uneven, list_words(line)).otherwise(F.split(line, " ")), by_size))
+    return F.when(uneven, list_words(line)).otherwise(F.split(line, " "))
 
 
 def _phrases(text: Column, common: Sequence[int] = ()) -> Column:
@@ -163,13 +168,13 @@ def _least_of_neighbours(runs: Column) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.least(*(F.get(runs, i + k) for k in near))))
 
 
-def word_bits(line: Column) -> Column:
-    """Which words occur an odd number of times, as bits by their hash; an edit flips `BITS_PER_EDIT` at most."""
+def word_bits(words: Column) -> Column:
+    """Which of `words` occur an odd number of times, as bits by their hash; an edit flips `BITS_PER_EDIT` at most."""
 
     def flipped(bits: Column, word: Column) -> Column:
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(word), F.lit(64))))
 
-    return F.aggregate(list_words(line), F.lit(0).cast("long"), flipped)
+    return F.aggregate(words, F.lit(0).cast("long"), flipped)
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -183,12 +188,10 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def _widespread_short_lines(docs: DataFrame, min_chars: int, short_documents: int) -> DataFrame:
-    """Short lines that count as repeats: id and keep, the place of the first."""
+def _widespread(short: DataFrame, short_documents: int) -> DataFrame:
+    """Those of `short` lines that count as repeats: id and keep, the place of the first."""
     return (
-        _lines(docs, min_chars)
-        .where(F.length("line") < min_chars)
-        .groupBy("id", "doc")
+        short.groupBy("id", "doc")
         .agg(F.min("place").alias("place"))
         .groupBy("id")
         .agg(F.min(F.struct("doc", "place")).alias("keep"), F.count("*").alias("documents"))
@@ -207,8 +210,11 @@ def repeated_lines(
     not compared for near repeats: they count as repeats if they have at least three words and stand, exactly
     alike, in at least `short_documents` documents. Lines are told apart by a 64-bit hash.
     """
-    long = _lines(docs, min_chars).where(F.length("line") >= min_chars)
-    firsts = saved(long.groupBy("id").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")), "firsts")
+    # Places and hashes are small, so texts are split again only where lines are compared.
+    is_long = F.length("line") >= min_chars
+    spots = saved(_lines(docs, min_chars).select("id", "doc", "place", is_long.alias("long")), "lines")
+    long = _lines(docs, min_chars).where(is_long)
+    firsts = saved(spots.where("long").groupBy("id").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")), "firsts")
     # Nearly all rows that aren't the first of their line go at once. What is left of others has to move.
     spot = F.xxhash64("doc", "place")
     heads = possibly_in(
@@ -231,9 +237,9 @@ def repeated_lines(
     named = firsts.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
     keep = named.groupBy("group").agg(F.min("first").alias("keep"), F.sum("n").alias("n")).where("n > 1").drop("n")
     repeated = named.select("id", "group").join(keep, "group").select("id", "keep")
-    repeated = saved(repeated.unionByName(_widespread_short_lines(docs, min_chars, short_documents)), "repeated")
+    repeated = saved(repeated.unionByName(_widespread(spots.where("not long"), short_documents)), "repeated")
     return (
-        possibly_in(_lines(docs, min_chars).select("id", "doc", "place"), "id", repeated)
+        possibly_in(spots.select("id", "doc", "place"), "id", repeated)
         .join(repeated, "id")
         .where(F.struct("doc", "place") != F.col("keep"))
         .groupBy("doc")
@@ -243,16 +249,19 @@ def repeated_lines(
 
 def _sketches(texts: DataFrame, edits: int) -> DataFrame:
     """Of each line its number of words, their bits, and how many may differ from those of a line that nearly repeats it."""
-    size = F.size(list_words(F.col("line")))
+
+    def sketch(words: Column) -> Column:
+        return F.struct(word_bits(words).alias("bits"), F.size(words).alias("size"))
+
     # A changed word flips two bits.
-    apart = F.greatest(F.lit(BITS_PER_EDIT * edits), 2 * word_edits(size))
-    return texts.select("id", word_bits(F.col("line")).alias("bits"), size.alias("size"), apart.alias("apart"))
+    apart = F.greatest(F.lit(BITS_PER_EDIT * edits), 2 * word_edits(F.col("size")))
+    return texts.select("id", let(_words(F.col("line")), sketch).alias("sketch")).select("id", "sketch.*").withColumn("apart", apart)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """Those of `pairs` that nearly repeat each other. Each line's words are coded once, however many pairs it is in."""
     pairs = saved(pairs, "pairs")
-    words = list_words(F.col("line"))
+    words = _words(F.col("line"))
     coded = F.decode(coded_words(words), "UTF-32").alias("coded")
     few = F.when(_has_few_words(F.size(words), edits), F.col("line")).alias("line")
     a, b = (

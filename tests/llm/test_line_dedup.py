@@ -116,3 +116,10 @@ def test_short_lines_go_if_many_documents_hold_them(make_docs):
     texts.append("\n".join(["La la la la"] * 9))
     rows = {r["doc_id"]: r["text"] for r in line_dedup.deduplicated(make_docs(texts), short_documents=5).collect()}
     assert rows == {i: t if i in (0, 8) else t.removesuffix("\nAll rights reserved.") for i, t in enumerate(texts)}
+
+
+def test_texts_are_split_once_for_places_and_once_to_compare(make_docs, monkeypatch):
+    calls, split = [], line_dedup._lines
+    monkeypatch.setattr(line_dedup, "_lines", lambda *a: calls.append(a) or split(*a))
+    assert line_dedup.repeated_lines(make_docs(["this made-up line stands in both documents"] * 2)).count() == 1
+    assert len(calls) == 2
