@@ -95,3 +95,38 @@ def test_bodies_are_not_shuffled_to_find_the_attempts_of_a_batch(spark, sf001):
         assert found.count() <= exact.count() + 5 < log.count()
     finally:
         spark.conf.set(name, before)
+
+
+def test_rows_known_to_be_new_are_looked_up_only_in_a_changed_catalog(spark, scratch):
+    place = f"{scratch}/lookup-{uuid.uuid4().hex[:8]}"
+    # Made-up catalog rows.
+    rows = [(0, f"http://x/0/{name}.exe", 5, "EXE", "x86", 1, 0, "clean") for name in "ab"]
+    a, b = (spark.createDataFrame([row], cat.CATALOG_SCHEMA).drop("id") for row in rows)
+    jobs_run = []
+    for name in ("compared", "not compared"):
+        catalog = cat.create_catalog(spark, f"{place}/{name}")
+        spark.sparkContext.setJobGroup(name, name)
+        assert cat.append_new(spark, a, f"{place}/{name}", catalog if name == "compared" else None) == 1
+        jobs_run.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)))
+    assert jobs_run[0] < jobs_run[1]
+
+    catalog = spark.read.parquet(f"{place}/compared")
+    assert cat.append_new(spark, b, f"{place}/compared") == 1
+    assert cat.append_new(spark, a.unionByName(b), f"{place}/compared", catalog) == 0
+    assert spark.read.parquet(f"{place}/compared").select("id", "path").distinct().count() == 2
+
+
+def test_a_row_stored_while_outcomes_are_found_is_not_stored_twice(spark, sf001, scratch):
+    root = f"{scratch}/meanwhile-{uuid.uuid4().hex[:8]}"
+    tasks, log = (read_table(spark, sf001, name) for name in ("task_queue", "fetch_log"))
+    read_table(spark, sf001, "files_metadata").write.parquet(f"{root}/catalog")
+
+    def outcomes_of(paths, catalog):
+        pipeline.ingest_tasks(spark, tasks.limit(200), log, f"{root}/catalog", f"{root}/other", "r1")
+        return ingest.route_outcomes(paths, catalog, log)
+
+    ingest.ingest_once(spark, tasks, outcomes_of, f"{root}/catalog", f"{root}/outcomes")
+    catalog = spark.read.parquet(f"{root}/catalog")
+    stored = [spark.read.parquet(f"{root}/{name}").where("status = 'stored'") for name in ("other/run_id=r1", "outcomes")]
+    assert stored[0].join(stored[1], "path", "left_semi").count() > 0
+    assert catalog.select("path").distinct().count() == catalog.select("id").distinct().count() == catalog.count()
