@@ -130,3 +130,32 @@ def test_a_row_stored_while_outcomes_are_found_is_not_stored_twice(spark, sf001,
     stored = [spark.read.parquet(f"{root}/{name}").where("status = 'stored'") for name in ("other/run_id=r1", "outcomes")]
     assert stored[0].join(stored[1], "path", "left_semi").count() > 0
     assert catalog.select("path").distinct().count() == catalog.select("id").distinct().count() == catalog.count()
+
+
+def test_hashes_of_saved_paths_find_the_same_outcomes_without_shuffling_the_catalog(spark, scratch):
+    # Made-up rows: no path, too short ones, a known one that the catalog holds twice, and new ones.
+    where = f"{scratch}/paths-{uuid.uuid4().hex[:8]}"
+    names = [None, "", "/", "/0/known.exe", "/0/new.exe", "/0/never tried.exe"]
+    spark.createDataFrame([(name, 1) for name in names], "path string, tasks long").write.parquet(where)
+    paths, base = spark.read.parquet(where), "http://samples.mirror.example"
+    urls = [base, f"{base}/", f"{base}/0/known.exe", f"{base}/0/known.exe", "http://elsewhere.example/0/new.exe", None]
+    spark.createDataFrame([(url,) for url in urls], "path string").write.parquet(f"{where}-catalog")
+    catalog = spark.read.parquet(f"{where}-catalog")
+    log = spark.sql(
+        f"select '{base}/0/' || name as url, id as fetch_id, timestamp'2026-01-01' as fetched_at, status as http_status,"
+        " string(null) as error, '/0/' || name as rel_path, binary('no image') as content"
+        " from values ('known.exe', 1, 200), ('new.exe', 2, 200), ('new.exe', 3, null) as t(name, id, status)"
+    )
+    found = [ingest.route_outcomes(paths, catalog, log, saved_paths=saved).collect() for saved in (False, True)]
+    assert sorted(map(str, found[0])) == sorted(map(str, found[1]))
+    assert {r.path: r.status for r in found[1]} == dict(
+        zip(names, ["invalid_path"] * 3 + ["duplicate", "download_error", "download_error"])
+    )
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        known = ingest._known_paths(paths, catalog, base, saved_paths=True)
+        assert "SortMergeJoin" not in known._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(name, before)
