Inspect recorded downloads next to their log instead of moving their bodies

Symptom: In follow_index_pages, every micro-batch scanned the download log twice and shuffled and sorted all file bodies in it to inspect a few of them. It also looked its paths up in the catalog twice.
Evidence: 498,454 rows read and 396 MB shuffled over the tables of 0.09 GB; 149 CPU seconds a GB, 7 sort-merge joins.
Fix: The log is cut to the paths of the micro-batch and inspected in one pass, so only facts are shuffled. A path without an answer is one that the catalog holds, which saves the second lookup. This relies on fetch_id being unique in the log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 344 -> 289 s, shuffle 3.95 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.67 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 137 -> 106 MB; at 6 GB of input CPU 881 -> 624 s, shuffle 23.85 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 21.55 -> 16.03 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 241 -> 71 MB; with hot keys, at 1 GB of input CPU 372 -> 301 s, shuffle 3.95 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.67 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 137 -> 106 MB.

@@ -17,10 +17,10 @@ from .pe import inspect_pe
 from .pe_arrow import with_pe_facts
 
 
-def latest_attempts(fetch_log: DataFrame) -> DataFrame:
+def latest_attempts(fetch_log: DataFrame, *more: str) -> DataFrame:
     """One row per url: its latest attempt by greatest fetched_at, then fetch_id.
 
-    Columns: url, fetch_id, fetched_at, http_status, error, rel_path.
+    Columns: url, fetch_id, fetched_at, http_status, error, rel_path and `more`, which must be small.
     """
     latest = F.max(
         F.struct(
@@ -29,6 +29,7 @@ def latest_attempts(fetch_log: DataFrame) -> DataFrame:
             F.col("http_status"),
             F.col("error"),
             F.col("rel_path"),
+            *more,
         )
     ).alias("l")
     return fetch_log.groupBy("url").agg(latest).select("url", "l.*")

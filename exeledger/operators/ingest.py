@@ -140,11 +140,13 @@ def download_outcomes(
     requests, how often the site was asked for the file. Save the result: every action on it
     downloads again.
     """
-    known = _known_paths(paths, catalog, base_url)
+    if download.get("recorded") is not None:
+        download["recorded"] = attempts_for(paths, download["recorded"], base_url)
+    known = _known_paths(paths, catalog, base_url, saved_paths=True)
     wanted = paths.where(is_valid_path(F.col("path"))).join(known, "path", "left_anti")
     urls = wanted.select(full_url(F.col("path"), base_url).alias("url"))
     facts = fetch_facts(urls, base_url=base_url, **download)
-    return _routed(paths, known, facts.withColumn("path", strip_base(F.col("url"), base_url)), base_url)
+    return _routed(paths, None, facts.withColumn("path", strip_base(F.col("url"), base_url)), base_url)
 
 
 def _known_paths(paths: DataFrame, catalog: DataFrame, base_url: str, saved_paths: bool = False) -> DataFrame:
@@ -162,14 +164,20 @@ def _known_paths(paths: DataFrame, catalog: DataFrame, base_url: str, saved_path
     return known.select("path").dropDuplicates().withColumn("__known", F.lit(True))
 
 
-def _routed(paths: DataFrame, known: DataFrame, downloads: DataFrame, base_url: str) -> DataFrame:
-    """`paths` with their status, given the catalog's paths and the facts of each path's download."""
+def _routed(paths: DataFrame, known: DataFrame | None, downloads: DataFrame, base_url: str) -> DataFrame:
+    """`paths` with their status, given the catalog's paths and the facts of each path's download.
+
+    Without `known`, `downloads` has all valid paths that the catalog lacks, and the others are known.
+    """
     path = F.col("path")
     requests = [F.col("requests")] if "requests" in downloads.columns else []
     facts = downloads.select(
         "path", "http_status", "error", "valid", "machine", "size_of_image", "n_imports", "n_exports", *requests
     )
-    joined = paths.join(known, "path", "left").join(facts, "path", "left")
+    if known is None:
+        joined = paths.join(facts, "path", "left").withColumn("__known", F.when(F.col("requests").isNull(), F.lit(True)))
+    else:
+        joined = paths.join(known, "path", "left").join(facts, "path", "left")
     status = (
         F.when(~is_valid_path(path), F.lit(STATUS_INVALID_PATH))
         .when(F.col("__known").isNotNull(), F.lit(STATUS_DUPLICATE))

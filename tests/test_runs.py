@@ -8,7 +8,7 @@ from compare import as_multiset
 from pe_bytes import build_pe
 
 from exeledger.operators import fetch, queue_waits
-from exeledger.operators.pe_arrow import imported_dlls
+from exeledger.operators.pe_arrow import imported_dlls, pe_facts
 from exeledger.plans import jobs, pipeline, runs
 from exeledger.sources.tables import read_table
 
@@ -213,3 +213,27 @@ def test_downloads_share_a_budget_and_the_oldest_always_goes_on():
     with ThreadPoolExecutor(6) as pool:
         list(pool.map(download, range(6)))
     assert not budget.held and max(most) <= 100
+
+
+def test_recorded_downloads_are_inspected_in_one_pass_over_the_log(spark, scratch):
+    # Made-up attempts: url, fetch_id, http_status, error and body.
+    image, where = build_pe(dlls=("A.dll",), exports=2), f"{scratch}/log-{uuid.uuid4().hex[:8]}"
+    rows = [
+        ("stored", 1, 503, "busy", None), ("stored", 2, 200, "ignored", image),
+        ("gone", 3, 200, None, image), ("gone", 4, 404, "", image),
+        ("empty", 5, 200, None, None), ("large", 6, 200, None, image + bytes(5000)),
+        ("reset", 7, None, "reset", None), ("silent", 8, None, None, None), ("zero", 9, 0, None, None),
+        ("not asked for", 10, 200, None, image),
+    ]
+    spark.createDataFrame(rows, "url string, fetch_id long, http_status int, error string, content binary").selectExpr(
+        "*", "timestamp'2026-01-01' as fetched_at", "url as rel_path"
+    ).write.parquet(where)
+    log = spark.read.parquet(where)
+    names = ["stored", "gone", "empty", "large", "reset", "silent", "zero", "never tried"]
+    urls = spark.createDataFrame([(name,) for name in names], "url string")
+    for limit in (None, 4000):
+        found = fetch.fetch_facts(urls, recorded=log, max_bytes=limit)
+        bodies = fetch.fetch_contents(urls, recorded=log, max_bytes=limit).collect()
+        want = [(r.url, r.http_status, r.error, 1, *pe_facts(r.content)) for r in bodies]
+        assert len(want) == len(names) and as_multiset(found.collect()) == as_multiset(want)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
